@@ -13,6 +13,11 @@ within a group.  A window ordered over a whole group, or Spark's exact
    so the work spreads over all buckets, then the offset is added.
 
 The result is exact: the approximate edges only decide how work is split.
+
+The small tables here (edges, bucket offsets, requested ranks) have one row
+per group or per (group, bucket).  They are joined without a hint: adaptive
+execution measures their materialised size and turns the join into a
+broadcast at run time, so no size is assumed.
 """
 
 from __future__ import annotations
@@ -22,8 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import bounded_broadcast
-
 GROUP_ALL = "_group_all"
 DEFAULT_BUCKETS = 64
 
@@ -59,7 +62,7 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], weight_cols: Se
     edges = counts.groupBy(*gcols).agg(
         F.percentile_approx("value", fractions, 10_000).alias("_edges")
     )
-    with_bucket = counts.join(bounded_broadcast(edges), gcols).withColumn(
+    with_bucket = counts.join(edges, gcols).withColumn(
         "bucket", F.size(F.filter("_edges", lambda e: e < F.col("value")))
     ).drop("_edges")
     totals = with_bucket.groupBy(*gcols, "bucket").agg(
@@ -71,7 +74,7 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], weight_cols: Se
         *[F.coalesce(F.sum(f"_bt_{w}").over(before), F.lit(0)).alias(f"_off_{w}") for w in weight_cols],
     )
     inside = Window.partitionBy(*gcols, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    result = with_bucket.join(bounded_broadcast(offsets), [*gcols, "bucket"]).select(
+    result = with_bucket.join(offsets, [*gcols, "bucket"]).select(
         *with_bucket.columns,
         *[(F.col(f"_off_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}") for w in weight_cols],
     )
@@ -97,7 +100,7 @@ def values_at_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ranges = running_totals(counts, gcols, ["n"], buckets).select(
         *gcols, "value", (F.col("cum_n") - F.col("n")).alias("_lo"), F.col("cum_n").alias("_hi")
     )
-    t = bounded_broadcast(targets).alias("t")
+    t = targets.alias("t")
     r = ranges.alias("r")
     cond = [F.col(f"r.{c}") == F.col(f"t.{c}") for c in gcols]
     cond += [F.col("t.rank") >= F.col("r._lo"), F.col("t.rank") < F.col("r._hi")]
