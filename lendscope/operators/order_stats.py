@@ -130,20 +130,21 @@ def interpolated_quantiles(df: DataFrame, group_cols: Sequence[str], value_col:
     pos = sizes.select(*gcols, "n", F.explode(spec).alias("q")).select(
         *gcols, F.col("q.key").alias("key"), (F.col("q.p") * (F.col("n") - 1)).alias("h")
     )
-    targets = pos.select(*gcols, "key", F.floor("h").cast("bigint").alias("rank")).unionByName(
-        pos.select(*gcols, "key", F.ceil("h").cast("bigint").alias("rank"))
-    ).distinct()
-    vals = values_at_ranks(df, gcols, value_col, targets, buckets)
-    lo = vals.select(*gcols, "key", F.col("rank").alias("lo_rank"), F.col("value").alias("v_lo"))
-    hi = vals.select(*gcols, "key", F.col("rank").alias("hi_rank"), F.col("value").alias("v_hi"))
-    on = [*gcols, "key"]
-    return (
-        pos.withColumn("lo_rank", F.floor("h").cast("bigint"))
-        .withColumn("hi_rank", F.ceil("h").cast("bigint"))
-        .join(lo, [*on, "lo_rank"], "left")
-        .join(hi, [*on, "hi_rank"], "left")
-        .select(*gcols, "key",
-                (F.col("v_lo") + (F.col("h") - F.col("lo_rank")) * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
+    # Each requested quantile needs the values at floor(h) and ceil(h).
+    targets = pos.select(*gcols, "key", "h", F.explode(F.array(
+        F.struct(F.lit("lo").alias("side"), F.floor("h").cast("bigint").alias("rank")),
+        F.struct(F.lit("hi").alias("side"), F.ceil("h").cast("bigint").alias("rank")),
+    )).alias("t")).select(*gcols, F.concat_ws("|", "key", "t.side").alias("key"), "t.rank", "h")
+    vals = values_at_ranks(df, gcols, value_col, targets.drop("h"), buckets)
+    picked = vals.withColumn("side", F.substring_index("key", "|", -1)).withColumn(
+        "key", F.expr("substring(key, 1, length(key) - length(side) - 1)")
+    ).groupBy(*gcols, "key").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"),
+    )
+    return pos.join(picked, [*gcols, "key"], "left").select(
+        *gcols, "key",
+        (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"),
     )
 
 
