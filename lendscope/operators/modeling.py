@@ -13,7 +13,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +34,39 @@ def numeric_inputs(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.withColumns({c: clean(c) for c in numeric})
 
 
-def preprocessing(numeric: Sequence[str], categorical: Sequence[str], features_col: str = "features") -> Pipeline:
-    """Index, impute, assemble and standardise; the feature order is numeric then categorical."""
+def preprocessing(numeric: Sequence[str], categorical: Sequence[str], features_col: str = "features",
+                  empty: Sequence[str] = ()) -> Pipeline:
+    """Index, impute, assemble and standardise; the feature order is numeric then categorical.
+
+    ``empty`` names numeric columns with no value in the fitting rows: they
+    have no median, so they are filled with 0 (and then standardise to 0).
+    """
     numeric, categorical = list(numeric), list(categorical)
     stages = []
     idx_cols = [f"{c}__code" for c in categorical]
     if categorical:
         stages.append(StringIndexer(inputCols=categorical, outputCols=idx_cols, stringOrderType="alphabetAsc",
                                     handleInvalid="keep"))
+    imputed = [c for c in numeric if c not in empty]
+    if imputed:
+        stages.append(Imputer(inputCols=imputed, outputCols=[f"{c}__filled" for c in imputed], strategy="median"))
+    if empty:
+        fills = ", ".join(f"coalesce(`{c}`, 0D) AS `{c}__filled`" for c in empty)
+        stages.append(SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"))
     imp_cols = [f"{c}__filled" for c in numeric]
-    if numeric:
-        stages.append(Imputer(inputCols=numeric, outputCols=imp_cols, strategy="median"))
     stages.append(VectorAssembler(inputCols=imp_cols + idx_cols, outputCol="_raw_features", handleInvalid="keep"))
     stages.append(StandardScaler(inputCol="_raw_features", outputCol=features_col, withMean=True, withStd=True))
     return Pipeline(stages=stages)
 
 
+def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> PipelineModel:
+    """Fit the preprocessing on ``train``, filling numeric columns that are empty there with 0."""
+    numeric = list(numeric)
+    counts = train.agg(*[F.count(c).alias(c) for c in numeric]).first() if numeric else None
+    empty = [c for c in numeric if counts is not None and counts[c] == 0]
+    return preprocessing(numeric, categorical, empty=empty).fit(train)
+
+
 def positive_probability(prob_col: str = "probability") -> Column:
     return vector_to_array(F.col(prob_col))[1]
 

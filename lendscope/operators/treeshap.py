@@ -148,8 +148,14 @@ def explain(df: DataFrame, trees: list[Tree], key: str, features_col: str, featu
     Runs in ``mapInPandas``; each Arrow batch is explained with vectorised
     numpy, and the trees travel with the function.
     """
+    import sys
+
+    from pyspark import cloudpickle
     from pyspark.ml.functions import vector_to_array
 
+    # Ship this module's code with the function, so executors need not have
+    # the package installed to explain a batch.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     arr = df.select(key, vector_to_array(features_col).alias("_x"))
     names = list(feature_names)
 

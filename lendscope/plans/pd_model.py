@@ -88,7 +88,7 @@ def _classifier(config: dict, validation_col: str | None) -> GBTClassifier:
 
 def fit_pd_pipeline(train: DataFrame, validation: DataFrame | None, config: dict = PD_CONFIG) -> PipelineModel:
     """Preprocessing fitted on ``train``; trees fitted on ``train``, stopping early on ``validation``."""
-    prep = modeling.preprocessing(PD_NUMERIC, PD_CATEGORICAL).fit(train)
+    prep = modeling.fit_preprocessing(train, PD_NUMERIC, PD_CATEGORICAL)
 
     def labelled(d: DataFrame) -> DataFrame:
         return prep.transform(d).withColumn("label", F.col("default_flag").cast("double"))

@@ -126,9 +126,9 @@ def mutual_info_ranking(spark: SparkSession, base_dir: str, k: int = 50, bins: i
     return selection.mutual_information(_scored_tape(spark, base_dir), TAPE_FEATURES, "default_flag", bins, k)
 
 
-def split_assignment(tape: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``split`` (70/15/15 within each default class) and ``fold`` (1-5) by seeded loan-id order."""
-    ranked = selection.rank_within(tape, ["default_flag"], "loan_id", seed)
+def split_assignment(tape: DataFrame, seed: int = SPLIT_SEED, key: str = "loan_id") -> DataFrame:
+    """Add ``split`` (70/15/15 within each default class) and ``fold`` (1-5) by seeded order of ``key``."""
+    ranked = selection.rank_within(tape, ["default_flag"], key, seed)
     return ranked.withColumns({
         "split": selection.split_label(F.col("_rank"), F.col("_n")),
         "fold": (F.col("_rank") % 5 + 1).cast("int"),

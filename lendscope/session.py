@@ -53,20 +53,23 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for staged tables and stream checkpoints.
+    """The shared folder for staged tables, stored models and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session with no
-    such setting gets a private temporary folder, which is then also installed
-    as the checkpoint directory so ``DataFrame.checkpoint`` works.
+    It is the cluster's ``spark.checkpoint.dir`` (not the per-application
+    subfolder Spark creates inside it, so a later session finds what an
+    earlier one stored).  Only a local session with no such setting gets a
+    private temporary folder, which is then also installed as the checkpoint
+    directory so ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="lendscope-checkpoints-")
         sc.setCheckpointDir(folder)
