@@ -1,4 +1,5 @@
 -- Open loan book by product line, type, purpose, grade and risk category.
+-- Means of decimal columns are exact decimals rounded half up, as in the job.
 WITH lm AS (
   SELECT * FROM loan_months
   QUALIFY row_number() OVER (PARTITION BY numero_prestamo, id_fecha
@@ -16,8 +17,8 @@ WITH lm AS (
          count(*) FILTER (WHERE lm.categoria_mora = 'MORA_60') AS mora_60_count,
          count(*) FILTER (WHERE lm.categoria_mora = 'MORA_90') AS mora_90_count,
          count(*) FILTER (WHERE lm.categoria_mora = 'DEFAULT') AS default_count,
-         round(CAST(avg(lm.probabilidad_default) AS DOUBLE), 4) AS pd_promedio,
-         round(CAST(avg(lm.perdida_dado_default) AS DOUBLE), 4) AS lgd_promedio,
+         CAST(round(CAST(avg(lm.probabilidad_default) AS DECIMAL(18,8)), 4) AS DOUBLE) AS pd_promedio,
+         CAST(round(CAST(avg(lm.perdida_dado_default) AS DECIMAL(18,8)), 4) AS DOUBLE) AS lgd_promedio,
          CAST(sum(lm.perdida_esperada) AS DECIMAL(22,2)) AS perdida_esperada_total,
          CAST(sum(lm.total_intereses_pagados) AS DECIMAL(22,2)) AS intereses_cobrados_total
   FROM lm JOIN credit_products p USING (id_producto)

@@ -1,4 +1,5 @@
 -- Per rating band: exposure share, observed PD and LGD against band bounds, defaults, EL and coverage.
+-- Means of decimal columns are exact decimals rounded half up, as in the job.
 WITH lm AS (
   SELECT * FROM loan_months
   QUALIFY row_number() OVER (PARTITION BY numero_prestamo, id_fecha
@@ -7,10 +8,10 @@ WITH lm AS (
   SELECT b.rating_maestro, b.grado_interno, b.banda_pd, b.banda_lgd, b.categoria_regulatoria,
          count(DISTINCT lm.numero_prestamo) AS prestamos_banda,
          CAST(sum(lm.saldo_pendiente) AS DECIMAL(22,2)) AS exposure_banda,
-         round(CAST(avg(lm.probabilidad_default) AS DOUBLE), 4) AS pd_observada,
+         CAST(round(CAST(avg(lm.probabilidad_default) AS DECIMAL(18,8)), 4) AS DOUBLE) AS pd_observada,
          round(CAST(min(b.pd_minimo) AS DOUBLE), 4) AS pd_minima_banda,
          round(CAST(min(b.pd_maximo) AS DOUBLE), 4) AS pd_maxima_banda,
-         round(CAST(avg(lm.perdida_dado_default) AS DOUBLE), 4) AS lgd_observada,
+         CAST(round(CAST(avg(lm.perdida_dado_default) AS DECIMAL(18,8)), 4) AS DOUBLE) AS lgd_observada,
          round(CAST(min(b.lgd_esperada) AS DOUBLE), 4) AS lgd_esperada_banda,
          count(*) FILTER (WHERE lm.en_default) AS defaults_observados,
          CAST(round(sum(lm.probabilidad_default), 0) AS BIGINT) AS defaults_esperados,
