@@ -55,7 +55,9 @@ def risk_score(prior_default: str | Column = "cb_person_default_on_file",
     """
     prior = F.when(c(prior_default) == "Y", F.lit(30.0)).otherwise(F.lit(0.0))
     grade_part = F.coalesce((F.lit(7) - grade_index(grade)) * F.lit(10.0), F.lit(0.0))
-    rate_part = F.coalesce(F.least(F.lit(40.0) * c(rate) / F.lit(RATE_AT_CAP), F.lit(40.0)), F.lit(0.0))
+    # least() skips nulls, so a missing rate is tested first to make it contribute 0.
+    rate_part = F.when(c(rate).isNotNull(), F.least(F.lit(40.0) * c(rate) / F.lit(RATE_AT_CAP), F.lit(40.0))) \
+        .otherwise(F.lit(0.0))
     return prior + grade_part + rate_part
 
 

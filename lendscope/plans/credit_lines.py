@@ -122,7 +122,7 @@ def ead_examples(lines: DataFrame) -> DataFrame:
     with_hist = base.withColumns(feats)
     trends = {f"util_trend_{k}m": F.col("util_1m") - F.col(f"util_{k}m") for k in (3, 6, 12)}
     ratio = F.when(F.col("credit_limit") > 0, F.col("ead_at_default") / F.col("credit_limit"))
-    target = F.least(F.greatest(ratio, F.lit(0.0)), F.lit(EAD_RATIO_CAP))
+    target = F.when(ratio.isNotNull(), F.least(F.greatest(ratio, F.lit(0.0)), F.lit(EAD_RATIO_CAP)))
     return (with_hist.filter(F.col("defaulted") == 1)
             .withColumns(trends)
             .withColumn("ead_ratio", target)
