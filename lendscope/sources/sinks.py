@@ -28,15 +28,26 @@ def write_current_and_versioned(df: DataFrame, base_path: str, batch_id: str) ->
     return current, versioned
 
 
+def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution cut the clustered data into
+    tasks of the advisory size: a large partition value is split over several
+    tasks and small ones are packed together, so each output partition gets a
+    few right-sized files instead of one file per task per value.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Append rows under the given partition columns (error areas, audit logs)."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    clustered(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def bi_formatted(df: DataFrame, places: int = 4) -> DataFrame:
