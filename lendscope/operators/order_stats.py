@@ -38,6 +38,21 @@ def _groups(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[s
     return df, group_cols
 
 
+# Largest number of distinct values one bucket should hold, and the most buckets used.
+VALUES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 10_000
+
+
+def bucket_count(counts: DataFrame, minimum: int = DEFAULT_BUCKETS) -> int:
+    """Buckets enough that none holds more than about VALUES_PER_BUCKET distinct values.
+
+    ``counts`` has one row per (group, value); its size bounds the values of
+    any one group, so the bucket windows stay task-sized as the data grows.
+    """
+    rows = counts.count()
+    return int(min(MAX_BUCKETS, max(minimum, -(-rows // VALUES_PER_BUCKET))))
+
+
 def value_weights(df: DataFrame, group_cols: Sequence[str], value_col: str,
                   weights: dict[str, object] | None = None) -> DataFrame:
     """One row per (group, non-null value) with ``n`` and any extra weight sums."""
@@ -58,6 +73,7 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], weight_cols: Se
     ``counts`` has one row per (group, value).  Also adds ``bucket``.
     """
     counts, gcols = _groups(counts, group_cols)
+    buckets = bucket_count(counts, buckets)
     fractions = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*gcols).agg(
         F.percentile_approx("value", fractions, 10_000).alias("_edges")

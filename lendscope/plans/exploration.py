@@ -358,21 +358,21 @@ def categorical_importance(spark: SparkSession, base_dir: str, max_values: int =
     """Rank low-cardinality text columns by the spread of default rates across their values.
 
     importance = sum over non-null values of share * (value rate - overall rate)^2.
-    Every column's value groups, null included, cover all rows, so the overall
-    rate comes from the same grouped table.
+    The overall rate is one scalar over all rows; per-value counts and the
+    per-column sums are plain aggregations, so a column with many distinct
+    values (an id or free text) is spread over tasks and then dropped by the
+    distinct-value limit.
     """
     df = read_enriched_applications(spark, base_dir, tokens_as_null=True)
+    overall = df.agg(F.avg("default_flag")).first()[0]
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     long = df.select("default_flag", *text_cols).unpivot(["default_flag"], text_cols, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(
+    present = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.sum("default_flag").alias("d")
     )
-    col_w = Window.partitionBy("column_name")
-    per_value = per_value.withColumn("overall", F.sum("d").over(col_w) / F.sum("n").over(col_w))
-    present = per_value.filter(F.col("value").isNotNull())
     scored = present.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"),
-        (F.sum(F.col("n") * F.pow(F.col("d") / F.col("n") - F.col("overall"), 2)) / F.sum("n")).alias("importance"),
+        (F.sum(F.col("n") * F.pow(F.col("d") / F.col("n") - F.lit(overall), 2)) / F.sum("n")).alias("importance"),
     ).filter(F.col("distinct_values") <= max_values)
     # At most one row per text column, so a global ranking window is small.
     ranked = scored.withColumn(
@@ -505,7 +505,10 @@ def target_candidate_profile(spark: SparkSession, base_dir: str, max_distinct: i
     if top_cols:
         long = unpivot_values(df, top_cols, "string")
         counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-        ranked = ranked_share(counts, "column_name", "count", [F.col("count").desc(), F.col("value").asc_nulls_last()])
+        # A rank filter over a window is planned as a per-task group limit, so
+        # each task passes at most ``top`` values per column to the final ranking.
+        order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
+        ranked = counts.withColumn("rank", F.row_number().over(order))
         parts.append(ranked.filter(F.col("rank") <= top).select(
             "column_name", F.lit("top").alias("kind"), F.col("rank").cast("int"), "value", "count",
             F.lit(None).cast("string").alias("min_value"), F.lit(None).cast("string").alias("max_value"),
