@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendscope.functions import applications as A
 from lendscope.operators import order_stats
 from lendscope.operators.profiling import descriptive, pearson_long, ranked_share, unpivot_values
+from lendscope.session import work_path
 from lendscope.sources.applications import enrich, read_applications, read_enriched_applications
 from lendscope.sources.sinks import write_json_summary
 
@@ -178,7 +179,7 @@ def profitability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def portfolio_exploration_summary(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
-    """One-row exploration summary, also written as JSON when ``output_path`` is given."""
+    """One-row exploration summary, written as JSON (by default to the shared work folder) and read back."""
     df = read_enriched_applications(spark, base_dir, tokens_as_null=True)
     ncols = len(df.columns)
     summary = df.agg(
@@ -191,9 +192,9 @@ def portfolio_exploration_summary(spark: SparkSession, base_dir: str, output_pat
         F.avg("risk_score").alias("mean_risk_score"),
         A.safe_ratio((F.sum(_revenue()) - F.sum(_loss())) * 100, F.sum("ead_amount")).alias("roa_pct"),
     )
-    if output_path:
-        write_json_summary(summary, output_path)
-    return summary
+    path = output_path or work_path(spark, "exploration_summary")
+    write_json_summary(summary, path)
+    return spark.read.schema(summary.schema).json(path)
 
 
 # ---------------------------------------------------------------- segment profiles
