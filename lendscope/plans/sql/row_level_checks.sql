@@ -25,7 +25,7 @@ WITH a AS (
     CASE WHEN coalesce(default_flag = 0 AND default_date IS NOT NULL, false) THEN 12 END,
     CASE WHEN coalesce(snapshot_date > r.as_of, false) THEN 13 END,
     CASE WHEN snapshot_date IS NULL THEN 14 END,
-    CASE WHEN NOT coalesce(CAST(processing_timestamp AS DATE) = snapshot_date, false) THEN 15 END,
+    CASE WHEN NOT coalesce(CAST(timezone('UTC', processing_timestamp) AS DATE) = snapshot_date, false) THEN 15 END,
     CASE WHEN NOT coalesce(regexp_full_match(batch_id, 'ETL_[0-9]{8}_[0-9]{6}'), false) THEN 16 END,
     CASE WHEN NOT coalesce(data_version = '1.0', false) THEN 17 END,
     CASE WHEN NOT coalesce(source_file IS NOT NULL AND source_file <> '', false) THEN 18 END
