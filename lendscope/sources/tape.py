@@ -29,6 +29,18 @@ def read_tape(spark: SparkSession, base_dir: str, *, distinct: bool = True, pars
     return df
 
 
+def read_tape_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> DataFrame:
+    """A loan tape delivered as CSV: typed by the tape schema, markers and malformed values as null,
+    identical rows once, dates parsed; fails on an empty file or a missing required column."""
+    from lendscope.sources.csv_files import read_csv_table
+
+    df = normalise_missing(distinct_rows(read_csv_table(spark, path, "loan_tape")), TAPE_NULL_TOKENS, skip=("loan_id",))
+    if parse_dates:
+        df = df.withColumns({c: tape_date(c) for c in TAPE_DATE_COLUMNS if c in df.columns})
+    check_structure(df)
+    return df
+
+
 def missing_required(df: DataFrame) -> list[str]:
     return sorted(c for c in REQUIRED_TAPE_COLUMNS if c not in df.columns)
 
