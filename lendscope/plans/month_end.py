@@ -1,8 +1,10 @@
 """Month-end close: load one month of the loan fact, then publish that month's reports.
 
-The month's rows are resolved (latest restatement per loan) and written as the
-month's partition of the fact store; every report is then computed from that
-stored partition, so all of them describe the same rows.  Each report is
+The month's rows go through the fact load (latest restatement per loan,
+warehouse rules with rejects to quarantine, rating band, arrears class and
+recomputed EL) and are written as the month's partition of the fact store;
+every report is then computed from that stored partition, so all of them
+describe the same accepted rows.  Each report is
 written as the month's partition of its own table (dynamic partition
 overwrite), so re-running a close replaces that month and nothing else.
 """
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 from lendscope.functions.warehouse import pct_even, ratio
 from lendscope.operators.dedup import open_rows
 from lendscope.operators.joins import catalogue_join
+from lendscope.plans.dimensions import load_loan_month_fact
 from lendscope.plans.warehouse import kpi_aggregates
 from lendscope.session import work_path
 from lendscope.sources.sinks import overwrite_partitions
-from lendscope.sources.warehouse import current_customers, current_loan_months, latest_month, products, with_customer
+from lendscope.sources.warehouse import current_customers, latest_month, products, with_customer
 
 
 def _long(df: DataFrame, report: str, subject: str | None, month: int) -> DataFrame:
@@ -42,8 +45,8 @@ def month_end_close(spark: SparkSession, base_dir: str, month: int | None = None
     month = month if month is not None else latest_month(spark, base_dir)
     root = (output_root or work_path(spark, "month_end_close")).rstrip("/")
 
-    overwrite_partitions(current_loan_months(spark, base_dir, month=month), f"{root}/loan_month_fact", ["id_fecha"])
-    fact = spark.read.parquet(f"{root}/loan_month_fact").filter(F.col("id_fecha") == month).cache()
+    paths = load_loan_month_fact(spark, base_dir, f"{root}/load", month=month)
+    fact = spark.read.parquet(paths["fact"]).filter(F.col("id_fecha") == month).cache()
     book = open_rows(fact)
 
     kpis = kpi_aggregates(book, ["id_fecha"])
