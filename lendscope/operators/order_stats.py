@@ -43,14 +43,30 @@ VALUES_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 10_000
 
 
-def bucket_count(counts: DataFrame, minimum: int = DEFAULT_BUCKETS) -> int:
-    """Buckets enough that none holds more than about VALUES_PER_BUCKET distinct values.
+def _bucket_edges(counts: DataFrame, gcols: list[str], buckets: int) -> DataFrame:
+    fractions = [i / buckets for i in range(1, buckets)]
+    return counts.groupBy(*gcols).agg(
+        F.percentile_approx("value", fractions, 10_000).alias("_edges"),
+        F.count(F.lit(1)).alias("_values"),
+    )
+
 
-    ``counts`` has one row per (group, value); its size bounds the values of
-    any one group, so the bucket windows stay task-sized as the data grows.
+def bucket_edges(counts: DataFrame, gcols: list[str], minimum: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group, approximate value edges cutting its distinct values into buckets.
+
+    Starts with ``minimum`` buckets; when a group has so many distinct values
+    that a bucket would hold more than VALUES_PER_BUCKET, the edges are cut
+    again with enough buckets (up to MAX_BUCKETS), so the bucket windows stay
+    task-sized as the data grows.  The edge table has one row per group and is
+    cached, so the size check and the later join read it once.
     """
-    rows = counts.count()
-    return int(min(MAX_BUCKETS, max(minimum, -(-rows // VALUES_PER_BUCKET))))
+    edges = _bucket_edges(counts, gcols, minimum).cache()
+    largest = edges.agg(F.max("_values")).first()[0] or 0
+    needed = int(min(MAX_BUCKETS, max(minimum, -(-largest // VALUES_PER_BUCKET))))
+    if needed > minimum:
+        edges.unpersist()
+        edges = _bucket_edges(counts, gcols, needed).cache()
+    return edges.drop("_values")
 
 
 def value_weights(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -73,11 +89,7 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], weight_cols: Se
     ``counts`` has one row per (group, value).  Also adds ``bucket``.
     """
     counts, gcols = _groups(counts, group_cols)
-    buckets = bucket_count(counts, buckets)
-    fractions = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*gcols).agg(
-        F.percentile_approx("value", fractions, 10_000).alias("_edges")
-    )
+    edges = bucket_edges(counts, gcols, buckets)
     with_bucket = counts.join(edges, gcols).withColumn(
         "bucket", F.size(F.filter("_edges", lambda e: e < F.col("value")))
     ).drop("_edges")
