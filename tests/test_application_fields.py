@@ -46,3 +46,9 @@ def test_implied_term_needs_positive_inputs(spark):
     got = [r[0] for r in df.select(A.implied_term()).collect()]
     assert got == [36, None, None, 6]
     assert df.select(F.count_if(A.implied_term().isNull())).first()[0] == 2
+
+
+def test_implied_term_worked_examples(spark):
+    df = spark.createDataFrame([(10_000, 12.0, 500.0), (10_000, 12.0, 90.0)],
+                               "loan_amnt bigint, loan_int_rate double, monthly_payment double")
+    assert [r[0] for r in df.select(A.implied_term()).collect()] == [23, None]
