@@ -155,6 +155,13 @@ def live_groups(docs: DataFrame) -> DataFrame:
         F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.max_by("n_kept", "keep_id").alias("n_kept"))
 
 
+def _stored_groups(docs: DataFrame) -> DataFrame:
+    """The live groups as a stored table, so that a join with them can split a text that many rows share."""
+    path = work_path(docs.sparkSession, "live_groups")
+    live_groups(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def without_digests(groups: DataFrame, removed: DataFrame) -> DataFrame:
     """The live groups after taking out the texts whose ``digest`` is in ``removed``."""
 
@@ -187,7 +194,7 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     the largest ``doc_id`` stays.  Rows that repeat both text and ``doc_id`` are all
     marked as staying.  Where every id of a group is null, all its rows stay.
     """
-    groups = live_groups(docs).select(F.col("digest").alias("group_digest"), "keep_id", "group_size")
+    groups = _stored_groups(docs).select(F.col("digest").alias("group_digest"), "keep_id", "group_size")
     rows = docs.select("doc_id", _digest().alias("digest"))
     return rows.join(groups, rows["digest"] == groups["group_digest"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -199,9 +206,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both text and ``doc_id`` are reduced to one as well.
     """
-    path = work_path(docs.sparkSession, "live_groups")
-    live_groups(docs).write.parquet(path)
-    groups = docs.sparkSession.read.parquet(path)
+    groups = _stored_groups(docs)
     names = docs.columns
 
     def staying(found: DataFrame) -> DataFrame:

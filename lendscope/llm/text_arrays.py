@@ -19,12 +19,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Words of a text column: document index, first byte, byte after the last, 64-bit hash."""
+    """Words of a text column: document index, first byte and the byte after the last."""
 
     doc: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    hash: np.ndarray
 
 
 def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -66,16 +65,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-@lru_cache(maxsize=8)
-def byte_codes(fold_case: bool) -> np.ndarray:
-    """One random 64-bit code per byte value; with ``fold_case`` A-Z share the codes of a-z."""
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
-    if fold_case:
-        codes[65:91] = codes[97:123]
-    return codes
-
-
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def byte_class(kind: str) -> np.ndarray:
     """Which bytes belong to words: ``dark`` all but ASCII white space, ``letters`` ASCII letters and non-ASCII bytes."""
     table = np.ones(256, dtype=bool)
@@ -87,11 +77,10 @@ def byte_class(kind: str) -> np.ndarray:
     return table
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, kind: str = "dark", fold_case: bool = False) -> Words:
-    """Words (maximal runs of one byte class within a document) with 64-bit hashes of their bytes."""
+def find_words(data: np.ndarray, offsets: np.ndarray, kind: str = "dark") -> Words:
+    """Words: maximal runs of one byte class within a document."""
     if not len(data):
-        empty = np.zeros(0, dtype=np.int64)
-        return Words(empty, empty, empty, empty.astype(np.uint64))
+        return Words(*(np.zeros(0, dtype=np.int64) for _ in range(3)))
     inside = byte_class(kind)[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
@@ -100,15 +89,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, kind: str = "dark", fold_c
     closes = inside & edge[1:]
     closes[:-1] |= inside[:-1] & ~inside[1:]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(byte_codes(fold_case)[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
-    return Words(np.searchsorted(offsets, start, side="right") - 1, start, end, hashes)
-
-
-def characters_before(data: np.ndarray) -> np.ndarray:
-    """Number of code points that begin before each byte position, and in total."""
-    out = np.zeros(len(data) + 1, dtype=np.int64)
-    np.cumsum((data & 0xC0) != 0x80, out=out[1:])
-    return out
+    return Words(np.searchsorted(offsets, start, side="right") - 1, start, end)
+
+
+class SpanHashes:
+    """64-bit hashes of any byte spans of one text array, from running sums of its bytes."""
+
+    def __init__(self, data: np.ndarray):
+        codes = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
+        up, self._down = _powers(1 << int(len(data)).bit_length())
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(codes[data] * up[:len(data)], out=self._sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the spans; equal bytes have equal hashes wherever they stand."""
+        return mix((self._sums[end] - self._sums[start]) * self._down[start])
