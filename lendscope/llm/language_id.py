@@ -140,11 +140,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     known = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     if model is None:
-        return known.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), "has_letter").withColumnRenamed("has_letter", "ambiguous")
+        return known.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.col("has_letter").alias("ambiguous"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return known.mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean")
 
 
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The documents without those that have no letter or an ambiguous language.
+
+    Without a model only documents that have no letter go.  Rows that share a
+    ``doc_id`` go together.
+    """
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter(F.col("ambiguous") | (F.col("lang_pred") == UNKNOWN))
+    rejected = found.select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+
+
 def learn_from_documents(docs: DataFrame) -> LanguageModel | None:
     """Fit a model on a bounded sample of the documents that are not held out."""
     labelled = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out())
