@@ -152,7 +152,7 @@ def live_groups(docs: DataFrame) -> DataFrame:
     merged = partial.repartition("digest").mapInArrow(_gather, GROUPS)
     # A task that had to hand on early may leave a digest in two rows.
     return merged.groupBy("digest").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.max_by("n_kept", "keep_id").alias("n_kept"))
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.sum("n_kept").alias("n_kept"))
 
 
 def _stored_groups(docs: DataFrame) -> DataFrame:
@@ -207,18 +207,17 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat both text and ``doc_id`` are reduced to one as well.
     """
     groups = _stored_groups(docs)
-    names = docs.columns
 
     def staying(found: DataFrame) -> DataFrame:
-        found = found.select(F.struct("digest", "keep_id").alias("_stays"))
-        key = F.struct(_digest().alias("digest"), F.col("doc_id").cast("long").alias("keep_id"))
-        return docs.withColumn("_key", key).join(found, F.col("_key").eqNullSafe(F.col("_stays")), "left_semi").select(*names, "_key")
+        found = found.select(F.struct("digest", "keep_id").alias("stays"))
+        own = F.struct(_digest().alias("digest"), docs["doc_id"].cast("long").alias("keep_id"))
+        return docs.join(found, own.eqNullSafe(found["stays"]), "left_semi")
 
-    once = staying(groups.filter("n_kept = 1")).select(*names)
+    once = staying(groups.filter("n_kept = 1"))
     repeated = groups.filter("n_kept <> 1")
     if repeated.isEmpty():
         return once
-    return once.unionByName(staying(repeated).dropDuplicates(["_key"]).select(*names))
+    return once.unionByName(staying(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
