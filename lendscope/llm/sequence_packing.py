@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.llm.bin_completion import complete_bins
-from lendscope.llm.chunk_table import ChunkTable
 from lendscope.llm.numbering import number_within
 from lendscope.llm.text_arrays import bounded_slices
 from lendscope.session import work_path
@@ -21,9 +20,25 @@ from lendscope.session import work_path
 CAPACITY = 2048
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# A space between two dark characters begins a token of its own, whatever stands around it.
-_IRREGULAR = re.compile(r"\s | \s|^ | $")
-_TOKEN_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level vocabularies of this kind cut a text before merging.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{1000}")
+
+
+@lru_cache(maxsize=1)
+def _written_bytes() -> dict[str, int]:
+    """The byte behind each character of the vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the other bytes, in order, are
+    written as the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {**{chr(byte): byte for byte in visible}, **{chr(256 + n): byte for n, byte in enumerate(hidden)}}
+
+
+def _token_bytes(token: str) -> bytes:
+    return bytes(map(_written_bytes().__getitem__, token))
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -32,34 +47,32 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 class ByteTokens:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, exactly as the tokenizer file gives them.
 
-    The text is cut before every space between two dark characters, where the
-    tokenizer always begins a new token.  Strings of special tokens are plain text.
+    The file's vocabulary is a byte-level one whose ids rank the merges, so the
+    faster of the two public encoders for such vocabularies can apply it.  Texts with
+    very long white space, where that one gives up, go to the file's own library.
+    Strings of special tokens are plain text.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._first = ChunkTable(self._segment)
-        self._later = ChunkTable(lambda words: self._segment([" " + word for word in words]))
-
-    def _segment(self, chunks: list[str]) -> Iterator[bytes]:
-        for found in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
+        special = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
+        ranks = {_token_bytes(token): rank for token, rank in self._tokenizer.get_vocab().items() if token not in special}
+        self._fast = tiktoken.Encoding("packing", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """For each text its ids as little-endian 32-bit integers."""
-        words = [(_TOKEN_SPACE.split(text) if _IRREGULAR.search(text) else text.split(" ")) for text in texts]
-        first = [parts[:1] for parts in words]
-        later = [parts[1:] for parts in words]
-        self._first.cover(first)
-        self._later.cover(later)
-        for head, rest in zip(first, later):
-            yield self._first[head[0]] + b"".join([self._later[part] for part in rest])
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit integers."""
+        if _LONG_SPACE.search(text):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self._fast.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -79,10 +92,9 @@ def cut_documents(docs: DataFrame, path: str | None = None, capacity: int = CAPA
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(path)
         for rows in bounded_slices(batches, "text"):
-            texts = [text or "" for text in rows.column("text").to_pylist()]
             found = []
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), tokens.encode(texts)):
-                ids += end
+            for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
+                ids = tokens.encode(text or "") + end
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 found += [(doc_id, k, low, high - low, zlib.crc32(ids[4 * low:4 * high])) for k, (low, high) in enumerate(zip(edges, edges[1:]))]
