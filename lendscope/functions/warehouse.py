@@ -44,6 +44,11 @@ def date_key_to_date(key: str | Column) -> Column:
     return F.make_date((k / 10000).cast("int"), ((k / 100) % 100).cast("int"), (k % 100).cast("int"))
 
 
+def valid_date(key: str | Column) -> Column:
+    """yyyymmdd integer key to a date; null if it is no calendar day."""
+    return F.try_to_date(col(key).cast("string"), "yyyyMMdd")
+
+
 def date_to_key(d: str | Column) -> Column:
     c = col(d)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")

@@ -19,7 +19,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     falls back to a shuffle (with adaptive skew handling).
     """
     cached = df.cache()
-    rows = cached.limit(max_rows + 1).count()
+    rows = cached.count()
     return F.broadcast(cached) if rows <= max_rows else cached
 
 

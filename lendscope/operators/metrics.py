@@ -46,7 +46,7 @@ def ranking_metrics(df: DataFrame, groups: Sequence[str], score: str = "score",
         F.max_by("value", F.struct(F.col("_gap"), (-F.col("value")).alias("v"))).alias("ks_score"),
     )
     ok = (F.col("positives") > 0) & (F.col("negatives") > 0)
-    auc = F.when(ok, F.col("_pairs") / (F.col("positives") * F.col("negatives")))
+    auc = F.when(ok, F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return agg.select(*gcols, "positives", "negatives", auc.alias("auc"), F.when(ok, F.col("ks")).alias("ks"),
                       F.when(ok, F.col("ks_score")).alias("ks_score"))
 

@@ -13,8 +13,9 @@ import json
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,7 @@ def numeric_inputs(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.withColumns({c: clean(c) for c in numeric})
 
 
-def preprocessing(numeric: Sequence[str], categorical: Sequence[str], features_col: str = "features",
-                  empty: Sequence[str] = ()) -> Pipeline:
+def preprocessing(numeric: Sequence[str], categorical: Sequence[str], empty: Sequence[str] = ()) -> Pipeline:
     """Index, impute, assemble and standardise; the feature order is numeric then categorical.
 
     ``empty`` names numeric columns with no value in the fitting rows: they
@@ -55,7 +55,7 @@ def preprocessing(numeric: Sequence[str], categorical: Sequence[str], features_c
         stages.append(SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"))
     imp_cols = [f"{c}__filled" for c in numeric]
     stages.append(VectorAssembler(inputCols=imp_cols + idx_cols, outputCol="_raw_features", handleInvalid="keep"))
-    stages.append(StandardScaler(inputCol="_raw_features", outputCol=features_col, withMean=True, withStd=True))
+    stages.append(StandardScaler(inputCol="_raw_features", outputCol="_sample_scaled", withMean=True, withStd=True))
     return Pipeline(stages=stages)
 
 
@@ -64,7 +64,13 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Seq
     numeric = list(numeric)
     counts = train.agg(*[F.count(c).alias(c) for c in numeric]).first() if numeric else None
     empty = [c for c in numeric if counts is not None and counts[c] == 0]
-    return preprocessing(numeric, categorical, empty=empty).fit(train)
+    fitted = preprocessing(numeric, categorical, empty=empty).fit(train)
+    # Spark scales by the sample standard deviation; this factor makes it that of the population.
+    rows = train.count()
+    factor = (rows / (rows - 1)) ** 0.5 if rows > 1 else 1.0
+    width = len(numeric) + len(list(categorical))
+    rescale = ElementwiseProduct(scalingVec=Vectors.dense([factor] * width), inputCol="_sample_scaled", outputCol="features")
+    return PipelineModel(stages=[*fitted.stages, rescale])
 
 
 def positive_probability(prob_col: str = "probability") -> Column:
@@ -83,7 +89,7 @@ def save_artefacts(spark: SparkSession, model_dir: str, model: PipelineModel, fe
         .coalesce(1).write.mode("overwrite").json(f"{root}/config")
     for name, table in {"metrics": metrics, "importances": importances, **(extra or {})}.items():
         if table is not None:
-            table.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+            table.write.mode("overwrite").parquet(f"{root}/{name}")
 
 
 def load_pipeline(model_dir: str) -> PipelineModel:

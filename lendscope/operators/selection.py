@@ -108,7 +108,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], target: str, bins
     # The joint table has at most bins x classes rows per feature.
     terms = joint.withColumns({
         "n": F.sum("nxy").over(w_f), "nx": F.sum("nxy").over(w_x), "ny": F.sum("nxy").over(w_y),
-    }).withColumn("term", (F.col("nxy") / F.col("n")) * F.log(F.col("nxy") * F.col("n") / (F.col("nx") * F.col("ny"))))
+    }).withColumn("term", (F.col("nxy") / F.col("n")) * F.log(F.col("nxy").cast("double") * F.col("n") / (F.col("nx").cast("double") * F.col("ny"))))
     mi = terms.groupBy("feature").agg(F.sum("term").alias("mutual_info"))
     listing = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, position int")
     scores = listing.join(mi, "feature", "left")

@@ -149,8 +149,8 @@ def exposure_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.agg(
         F.sum("loan_amnt").alias("total_exposure"),
         F.avg("loan_amnt").alias("mean_exposure"),
-        F.sum(F.when(d, F.col("loan_amnt"))).alias("defaulted_exposure"),
-        A.safe_ratio(F.sum(F.when(d, F.col("loan_amnt"))), F.sum("loan_amnt")).alias("defaulted_share"),
+        F.sum(F.when(d, F.col("loan_amnt")).otherwise(0)).alias("defaulted_exposure"),
+        A.safe_ratio(F.sum(F.when(d, F.col("loan_amnt")).otherwise(0)), F.sum("loan_amnt")).alias("defaulted_share"),
         F.avg(F.when(d, F.col("loan_amnt"))).alias("mean_exposure_default"),
         F.avg(F.when(~d, F.col("loan_amnt"))).alias("mean_exposure_non_default"),
     )
@@ -168,8 +168,8 @@ def profitability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interest revenue of performing loans, loss on defaults, net result and ROA."""
     df = read_enriched_applications(spark, base_dir)
     agg = df.agg(
-        F.sum(_revenue()).alias("revenue"),
-        F.sum(_loss()).alias("loss"),
+        F.coalesce(F.sum(_revenue()), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(_loss()), F.lit(0.0)).alias("loss"),
         F.sum("ead_amount").cast("double").alias("total_exposure"),
     )
     return agg.select(
@@ -188,9 +188,9 @@ def portfolio_exploration_summary(spark: SparkSession, base_dir: str, output_pat
         F.sum("default_flag").cast("bigint").alias("default_count"),
         (F.avg("default_flag") * 100).alias("default_rate_pct"),
         F.sum("ead_amount").cast("double").alias("total_exposure"),
-        F.sum(_loss()).alias("loss_on_defaults"),
+        F.coalesce(F.sum(_loss()), F.lit(0.0)).alias("loss_on_defaults"),
         F.avg("risk_score").alias("mean_risk_score"),
-        A.safe_ratio((F.sum(_revenue()) - F.sum(_loss())) * 100, F.sum("ead_amount")).alias("roa_pct"),
+        A.safe_ratio((F.coalesce(F.sum(_revenue()), F.lit(0.0)) - F.coalesce(F.sum(_loss()), F.lit(0.0))) * 100, F.sum("ead_amount")).alias("roa_pct"),
     )
     path = output_path or work_path(spark, "exploration_summary")
     write_json_summary(summary, path)
@@ -330,7 +330,8 @@ def herfindahl_index(spark: SparkSession, base_dir: str) -> DataFrame:
     long = unpivot_values(df, HHI_COLUMNS, "string").filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     hhi = counts.groupBy("column_name").agg(
-        (F.sum(F.col("n") * F.col("n")) / (F.sum("n") * F.sum("n"))).alias("hhi"),
+        # As doubles: squared counts of a large book exceed the range of a bigint.
+        (F.sum(F.col("n").cast("double") * F.col("n")) / (F.sum("n").cast("double") * F.sum("n"))).alias("hhi"),
         F.count(F.lit(1)).alias("distinct_values"),
     )
     listing = spark.createDataFrame([(c,) for c in HHI_COLUMNS], "column_name string")

@@ -39,8 +39,8 @@ def observed_loss_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepared_tape(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tape with null markers removed, dates parsed, clean status and targets added."""
+    check_structure(read_table(spark, base_dir, "loan_tape", stored_columns=True))
     tape = read_tape(spark, base_dir, parse_dates=True)
-    check_structure(tape)
     return tape.withColumn("loan_status_clean", clean_status()).withColumns(observed_targets())
 
 
@@ -81,7 +81,7 @@ def structure_report(tape: DataFrame) -> DataFrame:
 
 def structure_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check the stored tape is non-empty with the required columns; fail the job otherwise."""
-    report = structure_report(read_table(spark, base_dir, "loan_tape")).cache()
+    report = structure_report(read_table(spark, base_dir, "loan_tape", stored_columns=True)).cache()
     row = report.first()
     if not row["passed"]:
         raise TapeStructureError(f"loan tape failed the structure check: {row.asDict()}")

@@ -22,10 +22,11 @@ FILE_NULL_TOKENS = {"loan_applications": APPLICATION_NULL_TOKENS, "loan_tape": T
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, tokens: list[str] | None = None,
-                   delimiter: str = ",", encoding: str = "UTF-8") -> DataFrame:
+                   delimiter: str = ",", encoding: str = "UTF-8", stored_columns: bool = False) -> DataFrame:
     """A CSV file (or folder of files) with a header, typed by the declared schema of table ``name``.
 
-    Columns absent from the file are null; extra columns are ignored.
+    Columns absent from the file are null, or left out with ``stored_columns``; extra
+    columns are ignored.
     """
     schema: T.StructType = schema_of(name)
     markers = FILE_NULL_TOKENS.get(name, APPLICATION_NULL_TOKENS) if tokens is None else tokens
@@ -36,6 +37,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, tokens: list[str]
     cols = []
     for field in schema.fields:
         if field.name not in present:
+            if stored_columns:
+                continue
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.col(f"`{field.name}`")

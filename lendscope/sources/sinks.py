@@ -45,11 +45,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*partition_cols).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Append rows under the given partition columns (error areas, audit logs)."""
-    clustered(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def bi_formatted(df: DataFrame, places: int = 4) -> DataFrame:
     """Dates as yyyy-MM-dd text, floating values rounded half-to-even, decimals unchanged."""
     out = []
@@ -77,8 +72,3 @@ def write_bom_csv(df: DataFrame, path: str) -> None:
     renamed = df.withColumnRenamed(first, BOM + first)
     (renamed.coalesce(1).write.mode("overwrite").option("header", True)
      .option("encoding", "UTF-8").csv(path))
-
-
-def read_bom_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read a file written by ``write_bom_csv`` back with the given schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)

@@ -97,7 +97,19 @@ SCHEMAS: dict[str, str] = {
         "current_balance double, available_credit double, utilization_rate double, int_rate double, "
         "grade string, months_since_origination int, defaulted int, ead_at_default double"
     ),
+    "loan_workouts": (
+        "workout_id bigint, loan_id string, issue_d date, default_month date, closed_month date, grade string, "
+        "purpose string, home_ownership string, collateral_type string, ltv_ratio double, loan_amnt double, "
+        "int_rate double, annual_inc double, dti double, fico_range_low double, exposure_at_default double, "
+        "lgd_estimate double, provision_held double, recovered_amount double, collection_cost double"
+    ),
+    "catalogue_changes": (
+        "change_id bigint, catalogo string, codigo string, fecha_cambio timestamp, activo boolean, "
+        "tasa_interes_base decimal(5,2), lgd_esperada decimal(5,4)"
+    ),
 }
+# The archive of defaulted lines has the layout of the live table.
+SCHEMAS["defaulted_line_months"] = SCHEMAS["credit_line_months"]
 
 # The 35 columns of a daily loan snapshot, in stored order.
 SNAPSHOT_COLUMNS = [
@@ -119,8 +131,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one warehouse table from ``base_dir`` with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, stored_columns: bool = False) -> DataFrame:
+    """Read one warehouse table from ``base_dir`` with its declared schema.
+
+    A declared column that the files lack reads as null.  With ``stored_columns`` it
+    is left out instead, so that checks of the structure can see that it is missing.
+    """
     if name in SCHEMAS:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+        table = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+        if stored_columns:
+            stored = set(spark.read.parquet(table_path(base_dir, name)).columns)
+            return table.select(*[c for c in table.columns if c in stored])
+        return table
     return spark.read.parquet(table_path(base_dir, name))

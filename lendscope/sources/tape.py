@@ -34,10 +34,10 @@ def read_tape_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -
     identical rows once, dates parsed; fails on an empty file or a missing required column."""
     from lendscope.sources.csv_files import read_csv_table
 
+    check_structure(read_csv_table(spark, path, "loan_tape", stored_columns=True))
     df = normalise_missing(distinct_rows(read_csv_table(spark, path, "loan_tape")), TAPE_NULL_TOKENS, skip=("loan_id",))
     if parse_dates:
         df = df.withColumns({c: tape_date(c) for c in TAPE_DATE_COLUMNS if c in df.columns})
-    check_structure(df)
     return df
 
 
@@ -52,16 +52,3 @@ def check_structure(df: DataFrame) -> None:
         raise TapeStructureError(f"loan tape lacks required columns: {missing}")
     if df.isEmpty():
         raise TapeStructureError("loan tape is empty")
-
-
-def null_counts(df: DataFrame) -> DataFrame:
-    """(column_name, nulls) for every column, NaN counted as null."""
-    exprs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        miss = c.isNull() | F.isnan(c) if f.dataType.simpleString() in ("double", "float") else c.isNull()
-        exprs.append(F.count_if(miss).alias(f.name))
-    wide = df.agg(*exprs)
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("nulls")) for f in df.schema.fields
-    ])).alias("r")).select("r.*")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lendscope.plans.snapshots import merge_into_history
 from lendscope.session import local_path, work_path
-from lendscope.sources.sinks import overwrite_partitions
+from lendscope.sources.stores import finish_replacement, read_if_stored, replace_partitions
 from lendscope.sources.tables import SCHEMAS, schema_of, table_path
 
 TOTAL_BUCKETS = 64
@@ -49,10 +49,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 def run_snapshot_upserts(spark: SparkSession, stream: DataFrame, store_path: str, checkpoint: str) -> None:
     """Merge every micro-batch of snapshot rows into the store; returns when the available input is done."""
-    stage = f"{store_path.rstrip('/')}_staging"
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_history(batch.sparkSession, store_path, batch, f"{stage}/{batch_id}")
+        merge_into_history(batch.sparkSession, store_path, batch)
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -91,23 +89,18 @@ def _bucket() -> F.Column:
 
 def run_payment_totals(spark: SparkSession, stream: DataFrame, totals_path: str, checkpoint: str) -> None:
     """Keep the totals table current: each batch's changed loans replace their rows, bucket by bucket."""
-    stage_root = f"{totals_path.rstrip('/')}_staging"
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        finish_replacement(session, totals_path, TOTALS_SCHEMA, ["bucket"])
         changed = batch.withColumn("bucket", _bucket())
         buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
         if not buckets:
             return
-        try:
-            stored = session.read.schema(TOTALS_SCHEMA).parquet(totals_path).filter(F.col("bucket").isin(buckets))
-            kept = stored.join(changed.select("numero_prestamo"), "numero_prestamo", "left_anti")
-            merged = kept.unionByName(changed)
-        except Exception:
-            merged = changed
-        stage = f"{stage_root}/{batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
-        overwrite_partitions(session.read.schema(TOTALS_SCHEMA).parquet(stage), totals_path, ["bucket"])
+        stored = read_if_stored(session, totals_path, TOTALS_SCHEMA)
+        if stored is not None:
+            kept = stored.filter(F.col("bucket").isin(buckets)).join(changed.select("numero_prestamo"), "numero_prestamo", "left_anti")
+            changed = changed.select(*stored.columns).unionByName(kept)
+        replace_partitions(changed, totals_path, ["bucket"])
 
     query = (payment_totals(stream).writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
