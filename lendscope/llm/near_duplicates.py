@@ -23,6 +23,8 @@ REGISTERS = BANDS * BAND_ROWS
 LEAST_AGREEMENT = 48
 # Members of a bucket that are compared with each other at once.
 BLOCK = 2_000
+# Partners that each member of a bucket is paired with, besides the bucket's most typical member.
+NEAREST = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -126,7 +128,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(nodes: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For each member of a bucket its most similar member, and the bucket's most typical one."""
+    """For each member of a bucket its most similar members, and the bucket's most typical one."""
     typical = marks[:, 0]
     if len(nodes) > 2:
         votes = np.apply_along_axis(lambda column: np.bincount(column, minlength=256).argmax(), 0, marks)
@@ -136,9 +138,9 @@ def _compare(nodes: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
         agree = (marks[low:low + 64, None, :] == marks[None]).sum(axis=2)
         own = np.arange(len(agree))
         agree[own, low + own] = -1
-        nearest = agree.argmax(axis=1)
-        for k, partner in zip(own.tolist(), nearest.tolist()):
-            for other in {partner, centre} - {low + k}:
+        nearest = np.argpartition(-agree, min(NEAREST, len(nodes)) - 1, axis=1)[:, :NEAREST]
+        for k, partners in zip(own.tolist(), nearest.tolist()):
+            for other in {*partners, centre} - {low + k}:
                 if agree[k, other] >= LEAST_AGREEMENT:
                     yield int(nodes[low + k]), int(nodes[other])
 
@@ -202,8 +204,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     Two texts are linked if the weighted Jaccard similarity of their five-word
     shingles is 0.8 or more, and groups are connected by links.  Equal texts are one
     node.  Texts that agree on a band of their signatures share a bucket.  In it each
-    is paired with the most similar and the most typical member, so pairs grow with
-    the members, not with their square, and every pair is verified on the full texts.
+    is paired with the four most similar members and the most typical one, so pairs grow
+    with the members, not with their square, and every pair is verified on the full texts.
     Pairs at 0.8 share a bucket with a chance of over 99.99%.  Null and empty texts
     form one group; a null ``doc_id`` gets a null group unless another row shares its text.
     """
@@ -212,7 +214,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
     source = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     source.mapInArrow(_sketch, "doc_id long, digest binary, bands array<long>, signature binary").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    nodes = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    # Stored, so that a join with it can split a text that many rows share.
+    sketches.groupBy("digest").agg(F.min("doc_id").alias("node")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
     members = sketches.select("doc_id", "digest").join(nodes, "digest")
     distinct = sketches.withColumnRenamed("doc_id", "node").join(nodes, ["digest", "node"], "left_semi")
 
@@ -225,7 +229,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     buckets.repartition("key", "block").sortWithinPartitions("key", "block", "node").mapInArrow(_candidates, "a long, b long").distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Joined by shuffle at any size, so that what is moved stays in proportion to the corpus.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     texts = source.join(needed, "doc_id", "left_semi")
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     links = with_texts.mapInArrow(_verify, "a long, b long")
