@@ -148,14 +148,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The documents without those that have no letter or an ambiguous language.
 
-    Without a model only documents that have no letter go.  Rows that share a
-    ``doc_id`` go together.
+    Without a model only documents that have no letter go.  Texts are judged where
+    they are, so nothing is shuffled.
     """
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if model is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).filter(F.col("ambiguous") | (F.col("lang_pred") == UNKNOWN))
-    rejected = found.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+        return lettered
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, "text"):
+            yield rows.filter(pa.array(_decode(rows.column("text"), model)[1] >= AMBIGUOUS))
+
+    return lettered.mapInArrow(keep, docs.schema)
 
 
 def learn_from_documents(docs: DataFrame) -> LanguageModel | None:

@@ -28,7 +28,7 @@ def test_odd_rows(odd_docs, odd_rows, no_docs, model):
     assert [found[n].lang_pred == "und" for n in (1, 2, 3, 7, 4, 8)] == [True] * 4 + [False] * 2
     assert all(0 <= row.score <= 1 for row in found.values())
     kept = drop_unknown_languages(odd_docs, model)
-    assert kept.schema == odd_docs.schema and {4, 5, 6, 9} <= {row.doc_id for row in kept.collect()} <= {4, 5, 6, 8, 9, 10}
+    assert kept.schema == odd_docs.schema and {4, 5, 6, 9, None} <= {row.doc_id for row in kept.collect()} <= {4, 5, 6, 8, 9, 10, None}
     assert identify_languages(no_docs, model).count() == 0 and drop_unknown_languages(no_docs, model).count() == 0
 
 
