@@ -1,12 +1,11 @@
 """Loss-given-default and exposure-at-default models, and their accuracy metrics.
 
-LGD learns the observed loss rate of defaulted tape loans; EAD learns the
-drawn share of the limit at default of revolving lines from their usage in
-the months before.  Both follow the default model's recipe: a reproducible
-70/15/15 split by loan or line id, preprocessing fitted on training rows,
-boosted regression trees, and metrics as aggregations over the scored table.
-The tree count is a ceiling: training stops early once the validation error
-stops improving, so large books do not pay for trees that add nothing.
+LGD learns the observed loss rate of defaulted tape loans and of finished
+workouts; EAD learns the drawn share of the limit at default of revolving lines,
+archived ones included, from their usage in the months before.  Both follow the
+default model's recipe: a reproducible 70/15/15 split by loan or line id,
+preprocessing fitted on training rows, a fixed number of boosted regression trees,
+and metrics as aggregations over the scored table.
 """
 
 from __future__ import annotations
@@ -17,25 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import modeling
+from lendscope.plans.backtests import line_months
 from lendscope.plans.credit_lines import EAD_CATEGORICAL_FEATURES, EAD_NUMERIC_FEATURES, EAD_RATIO_CAP, ead_examples
 from lendscope.plans.pd_model import model_dir_for
 from lendscope.plans.tape import prepared_tape, split_assignment
 from lendscope.sources.tables import read_table
 
-# Leaves must hold a share of the training weight: the first tree of Spark's
-# boosting is fitted at full weight, and loss rates are noisy, so small leaves
-# would fit noise that later trees cannot undo.
-LGD_CONFIG = {"max_iter": 1000, "max_depth": 6, "step_size": 0.05, "subsampling_rate": 0.8,
-              "min_leaf_fraction": 0.25, "validation_tol": 0.001, "max_bins": 64, "seed": 42}
-EAD_CONFIG = {"max_iter": 800, "max_depth": 5, "step_size": 0.08, "subsampling_rate": 0.8,
-              "min_leaf_fraction": 0.1, "validation_tol": 0.001, "max_bins": 64, "seed": 42}
+LGD_CONFIG = {"max_iter": 1000, "max_depth": 6, "step_size": 0.05, "subsampling_rate": 0.8, "max_bins": 32, "seed": 42}
+EAD_CONFIG = {"max_iter": 800, "max_depth": 5, "step_size": 0.08, "subsampling_rate": 0.8, "max_bins": 32, "seed": 42}
+# Rows that one task of the boosting handles; small books train in few tasks, as every tree costs a round of them per level.
+ROWS_PER_TASK = 200_000
 LGD_MARGIN = 0.05
 
 # LGD inputs known at default: loan terms, borrower and bureau fields, vintage and seasoning.
 # Recoveries, repaid principal, payments and outstanding principal are outcomes and stay out.
 LGD_NUMERIC = ["loan_amnt", "funded_amnt", "int_rate", "installment", "annual_inc", "dti", "fico_range_low",
-               "fico_range_high", "term_months", "issue_year", "seasoning_months"]
-LGD_CATEGORICAL = ["grade", "sub_grade", "purpose", "home_ownership"]
+               "fico_range_high", "term_months", "issue_year", "seasoning_months", "months_to_default", "exposure_at_default", "ltv_ratio"]
+LGD_CATEGORICAL = ["grade", "sub_grade", "purpose", "home_ownership", "collateral_type"]
 
 
 def clip(c: Column, low: float, high: float) -> Column:
@@ -44,21 +41,15 @@ def clip(c: Column, low: float, high: float) -> Column:
 
 def fit_regressor(table: DataFrame, numeric: list[str], categorical: list[str], label: str,
                   config: dict) -> PipelineModel:
-    """Preprocessing on the training split; trees on training rows, stopping early on the validation split."""
+    """Preprocessing and trees fitted on the training split."""
     train = table.filter(F.col("split") == "train")
     prep = modeling.fit_preprocessing(train, numeric, categorical)
-    fit_rows = prep.transform(table.filter(F.col("split").isin("train", "validation"))).withColumns({
-        "label": F.col(label).cast("double"), "_is_validation": F.col("split") == "validation",
-    })
-    has_validation = fit_rows.filter(F.col("_is_validation")).limit(1).count() > 0
-    extra = {"validationIndicatorCol": "_is_validation", "validationTol": config["validation_tol"]} \
-        if has_validation else {}
+    fit_rows = prep.transform(train).select("features", F.col(label).cast("double").alias("label"))
+    fit_rows = fit_rows.repartition(1 + train.count() // ROWS_PER_TASK)
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=config["max_iter"], maxDepth=config["max_depth"],
-        stepSize=config["step_size"], subsamplingRate=config["subsampling_rate"], maxBins=config["max_bins"],
-        minWeightFractionPerNode=config["min_leaf_fraction"], seed=config["seed"], **extra,
+        stepSize=config["step_size"], subsamplingRate=config["subsampling_rate"], maxBins=config["max_bins"], seed=config["seed"],
     )
-    fit_rows = fit_rows if has_validation else fit_rows.filter(~F.col("_is_validation"))
     return PipelineModel(stages=[*prep.stages, gbt.fit(fit_rows)])
 
 
@@ -77,13 +68,23 @@ def _store(spark: SparkSession, model_dir: str, model: PipelineModel, features:
 # ---------------------------------------------------------------- LGD
 
 def lgd_table(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01") -> DataFrame:
-    """Defaulted tape loans with an observed loss rate, their inputs and a split by loan id."""
-    tape = prepared_tape(spark, base_dir).filter((F.col("default_flag") == 1) & F.col("loss_rate").isNotNull())
-    derived = tape.withColumns({
+    """Defaulted tape loans and finished workouts with their loss rate, inputs and a split by loan id.
+
+    An input that one of the two sources lacks is null there.
+    """
+    tape = prepared_tape(spark, base_dir).filter((F.col("default_flag") == 1) & F.col("loss_rate").isNotNull()).withColumns({
+        "loss_rate": clip(F.col("loss_rate"), 0.0, 1.0),
         "term_months": F.regexp_extract(F.col("term"), r"(\d+)", 1).try_cast("double"),
-        "issue_year": F.year("issue_d").cast("double"),
         "seasoning_months": F.months_between(F.lit(as_of).cast("date"), F.col("issue_d")),
     })
+    lost = F.col("exposure_at_default") - F.col("recovered_amount") + F.coalesce("collection_cost", F.lit(0.0))
+    workouts = read_table(spark, base_dir, "loan_workouts").filter("exposure_at_default > 0").withColumns({
+        "default_flag": F.lit(1), "loss_rate": clip(lost / F.col("exposure_at_default"), 0.0, 1.0),
+        "months_to_default": F.months_between("default_month", "issue_d"),
+    })
+    inputs = ["loan_id", "default_flag", "loss_rate", "issue_d", *(c for c in [*LGD_NUMERIC, *LGD_CATEGORICAL] if c != "issue_year")]
+    tape, workouts = (part.select(*[c for c in inputs if c in part.columns]) for part in (tape, workouts))
+    derived = tape.unionByName(workouts, allowMissingColumns=True).withColumn("issue_year", F.year("issue_d").cast("double"))
     derived = modeling.categorical_inputs(modeling.numeric_inputs(derived, LGD_NUMERIC), LGD_CATEGORICAL)
     return split_assignment(derived.select("loan_id", "default_flag", "loss_rate", *LGD_NUMERIC, *LGD_CATEGORICAL))
 
@@ -114,8 +115,7 @@ def lgd_model_training(spark: SparkSession, base_dir: str, model_dir: str | None
 
 def ead_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One example per defaulted revolving line with its prior usage, and a split by line id."""
-    lines = read_table(spark, base_dir, "credit_line_months")
-    ex = ead_examples(lines).filter(F.col("ead_ratio").isNotNull())
+    ex = ead_examples(line_months(spark, base_dir)).filter(F.col("ead_ratio").isNotNull())
     ex = modeling.categorical_inputs(modeling.numeric_inputs(ex, EAD_NUMERIC_FEATURES), EAD_CATEGORICAL_FEATURES)
     ex = ex.withColumn("default_flag", F.lit(1)).withColumn("line_key", F.col("line_id").cast("string"))
     return split_assignment(ex, key="line_key").drop("line_key")

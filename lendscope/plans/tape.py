@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lendscope.functions.tape import clean_status, observed_targets, tape_features
 from lendscope.operators import cleaning, selection
 from lendscope.operators.profiling import collinearity
+from lendscope.session import work_path
+from lendscope.sources.sinks import write_json_summary
 from lendscope.sources.tables import read_table
 from lendscope.sources.tape import TapeStructureError, check_structure, missing_required, read_tape
 
@@ -44,9 +46,13 @@ def prepared_tape(spark: SparkSession, base_dir: str) -> DataFrame:
     return tape.withColumn("loan_status_clean", clean_status()).withColumns(observed_targets())
 
 
-def loan_tape_preparation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load and check the tape, parse its dates, normalise status and derive the targets."""
+def loan_tape_preparation(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Load and check the tape, parse its dates, normalise status and derive the targets.
+
+    The kinds of its columns and the five most incomplete ones are reported as JSON.
+    """
     prepared = prepared_tape(spark, base_dir)
+    write_json_summary(structure_report(read_table(spark, base_dir, "loan_tape", stored_columns=True)), report_path or work_path(spark, "tape_structure"))
     return prepared.select("loan_id", "issue_d", "earliest_cr_line", "loan_status_clean", "default_flag",
                            "loss_amount", "loss_rate", "ead_amount", "ead_ratio")
 

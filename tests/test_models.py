@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from lendscope.operators import modeling
 from lendscope.plans import credit_lines, loss_models, pd_model, tape
 
 
@@ -64,10 +66,63 @@ def test_ead_conversion_orders_exposures(spark, data_root):
         assert bad.count() == 0
 
 
-def test_lgd_predictions_respect_bounds_and_margin(spark, sf01_dir, scratch_dir):
-    metrics = loss_models.lgd_model_training(spark, sf01_dir, f"{scratch_dir}/lgd")
-    assert {r["split"] for r in metrics.collect()} <= {"train", "validation", "test"}
+def _trees(model_dir: str):
+    return modeling.load_pipeline(model_dir).stages[-1]
+
+
+def test_lgd_model_follows_its_settings(spark, sf01_dir, scratch_dir):
+    """Trained with fewer trees than in production, which only the number of trees tells."""
+    assert (loss_models.LGD_CONFIG["max_iter"], loss_models.LGD_CONFIG["max_depth"], loss_models.LGD_CONFIG["step_size"]) == (1000, 6, 0.05)
+    metrics = loss_models.lgd_model_training(spark, sf01_dir, f"{scratch_dir}/lgd", {**loss_models.LGD_CONFIG, "max_iter": 15})
+    assert {r["split"] for r in metrics.collect()} == {"train", "validation", "test"}
+    trees = _trees(f"{scratch_dir}/lgd")
+    assert trees.getNumTrees == 15 and max(tree.depth for tree in trees.trees) == 6
     scores = spark.read.parquet(f"{scratch_dir}/lgd/scores")
     assert scores.filter(~F.col("lgd_pred").between(0, 1) | ~F.col("lgd_conservative").between(0, 1)).count() == 0
     expected = F.least(F.col("lgd_pred") + 0.05, F.lit(1.0))
     assert scores.filter(F.abs(F.col("lgd_conservative") - expected) > 1e-12).count() == 0
+    workouts = spark.read.parquet(f"{sf01_dir}/loan_workouts.parquet").filter("exposure_at_default > 0")
+    assert scores.join(workouts, "loan_id", "left_semi").count() == workouts.count()
+
+
+def test_ead_model_learns_from_usage_before_default(spark, sf01_dir, scratch_dir):
+    assert (loss_models.EAD_CONFIG["max_iter"], loss_models.EAD_CONFIG["max_depth"], loss_models.EAD_CONFIG["step_size"]) == (800, 5, 0.08)
+    metrics = {r["split"]: r for r in loss_models.ead_model_training(
+        spark, sf01_dir, f"{scratch_dir}/ead", {**loss_models.EAD_CONFIG, "max_iter": 15}).collect()}
+    trees = _trees(f"{scratch_dir}/ead")
+    assert trees.getNumTrees == 15 and max(tree.depth for tree in trees.trees) == 5
+    scores = spark.read.parquet(f"{scratch_dir}/ead/scores").toPandas()
+    assert scores["ead_pred"].between(0, 1.5).all() and len(scores) == sum(r["rows"] for r in metrics.values())
+    test = scores[scores["split"] == "test"]
+    error = test["ead_pred"] - test["ead_ratio"]
+    assert metrics["test"]["rmse"] == pytest.approx((error ** 2).mean() ** 0.5)
+    assert metrics["test"]["mae"] == pytest.approx(error.abs().mean())
+
+
+def test_regression_summary_on_worked_values(spark):
+    rows = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 3.0), ("a", 0.0, 1.0), ("a", None, 1.0)], "g string, y double, p double")
+    row = modeling.regression_summary(rows, ["g"], "y", "p").first()
+    assert row["rows"] == 3 and row["rmse"] == pytest.approx((2 / 3) ** 0.5) and row["mae"] == pytest.approx(2 / 3)
+    assert row["mape"] == pytest.approx(0.5) and row["r2"] == pytest.approx(1 - 2 / (14 / 3))
+    assert row["correlation"] == pytest.approx(0.9819805060619657)
+
+
+def test_cross_validation_and_importances(spark, sf01_dir, scratch_dir):
+    config = {**pd_model.PD_CONFIG, "max_iter": 5}
+    folds = pd_model.cross_validated_auc(spark, sf01_dir, config).collect()
+    assert [r["fold"] for r in sorted(folds, key=lambda r: r["fold"])] == [1, 2, 3, 4, 5]
+    aucs = [r["auc"] for r in folds]
+    assert folds[0]["mean_auc"] == pytest.approx(sum(aucs) / 5) and min(aucs) > 0.5
+    assert folds[0]["std_auc"] == pytest.approx((sum((a - folds[0]["mean_auc"]) ** 2 for a in aucs) / 5) ** 0.5)
+    assert sum(r["rows"] for r in folds) == tape.stratified_split(spark, sf01_dir).count()
+    pd_model.train_pd_model(spark, sf01_dir, f"{scratch_dir}/pd", config, cross_validate=False)
+    top = pd_model.feature_importance(spark, sf01_dir, f"{scratch_dir}/pd").collect()
+    assert [r["rank"] for r in top] == list(range(1, 11)) and [r["importance"] for r in top] == sorted((r["importance"] for r in top), reverse=True)
+
+
+def test_default_model_beats_the_grade_ranking(spark, data_root, scratch_dir):
+    """On the largest sample, whose test rows hold enough defaults for a stable AUC."""
+    folder = str(data_root / "sf0.1")
+    metrics = pd_model.train_pd_model(spark, folder, f"{scratch_dir}/pd", cross_validate=False).filter("split = 'test'").first()
+    grade = spark.read.parquet(f"{scratch_dir}/pd/grade_benchmark").filter("split = 'test'").first()
+    assert metrics["auc"] > max(0.70, grade["grade_auc"])
