@@ -20,6 +20,7 @@ from lendscope.plans.backtests import line_months
 from lendscope.plans.credit_lines import EAD_CATEGORICAL_FEATURES, EAD_NUMERIC_FEATURES, EAD_RATIO_CAP, ead_examples
 from lendscope.plans.pd_model import model_dir_for
 from lendscope.plans.tape import prepared_tape, split_assignment
+from lendscope.sources.stores import path_exists
 from lendscope.sources.tables import read_table
 
 LGD_CONFIG = {"max_iter": 1000, "max_depth": 6, "step_size": 0.05, "subsampling_rate": 0.8, "max_bins": 32, "seed": 42}
@@ -150,11 +151,9 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, train, pred, label in (("lgd", lgd_model_training, "lgd_pred", "loss_rate"),
                                      ("ead", ead_model_training, "ead_pred", "ead_ratio")):
         model_dir = model_dir_for(spark, base_dir, name)
-        try:
-            scored = spark.read.parquet(f"{model_dir}/scores")
-        except Exception:
+        if not path_exists(spark, f"{model_dir}/scores/_SUCCESS"):
             train(spark, base_dir, model_dir)
-            scored = spark.read.parquet(f"{model_dir}/scores")
+        scored = spark.read.parquet(f"{model_dir}/scores")
         m = modeling.regression_summary(scored, ["split"], label, pred)
         out.append(m.select(F.lit(name).alias("model"), "split", "rows", "rmse", "mae", "mape", "r2", "msle",
                             "correlation"))
