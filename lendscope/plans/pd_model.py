@@ -3,8 +3,8 @@
 The tape is prepared once (null markers, dates, clean status, targets and
 derived features).  Each loan gets a reproducible split (70/15/15 within each
 default class) and fold from a seeded hash of its id.  Preprocessing is fitted
-on training rows only.  Inputs and tree settings were chosen by the AUC on the
-validation rows; the test rows are only reported.  Every metric is an aggregation
+on training rows only.  Inputs and tree settings were chosen by AUC without the
+test rows, which are only reported.  Every metric is an aggregation
 over the scored table, per split.
 
 Artefacts live under a model folder (by default in the session's shared
@@ -35,10 +35,12 @@ log = logging.getLogger(__name__)
 # Application and bureau inputs known at origination.  Outcome columns
 # (payments, recoveries, outstanding principal, status) are left out: they leak
 # the target.  Line-usage fields exist only for revolving lines and are left out too.
+# Further bureau fields and labels (open accounts, revolving balance, home ownership and the like) did not
+# raise the cross-validated AUC of the training and validation rows.
 PD_NUMERIC = ["loan_amnt", "funded_amnt", "int_rate", "installment", "annual_inc", "dti", "fico_range_low",
               "fico_range_high", "term_months", "dti_installment", "credit_history_length", "loan_to_income",
-              "fico_avg", "high_risk_grade", "open_acc", "revol_bal", "revol_util", "total_acc", "inq_last_6mths"]
-PD_CATEGORICAL = ["grade", "sub_grade", "purpose", "home_ownership", "verification_status", "emp_length", "application_type"]
+              "fico_avg", "high_risk_grade"]
+PD_CATEGORICAL = ["grade", "sub_grade", "purpose"]
 OUTCOME_COLUMNS = ["loan_status", "loan_status_clean", "out_prncp", "total_pymnt", "total_rec_prncp", "recoveries",
                    "loss_amount", "loss_rate", "ead_amount", "ead_ratio", "last_pymnt_d", "next_pymnt_d",
                    "payment_ratio"]
