@@ -21,9 +21,9 @@ BAND_ROWS = 4
 REGISTERS = BANDS * BAND_ROWS
 # Pairs whose signatures agree on fewer registers are over four standard errors below the least similarity.
 LEAST_AGREEMENT = 48
-# Members of a bucket that are compared with each other at once.
+# About so many members of a bucket are compared with each other at once.
 BLOCK = 2_000
-# Partners that each member of a bucket is paired with, besides the bucket's most typical member.
+# Partners that each member of a block is paired with, besides its most typical and its first member.
 NEAREST = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,7 +128,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(nodes: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For each member of a bucket its most similar members, and the bucket's most typical one."""
+    """For each member of a block its most similar members, the most typical one and the first."""
     typical = marks[:, 0]
     if len(nodes) > 2:
         votes = np.apply_along_axis(lambda column: np.bincount(column, minlength=256).argmax(), 0, marks)
@@ -140,7 +140,7 @@ def _compare(nodes: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
         agree[own, low + own] = -1
         nearest = np.argpartition(-agree, min(NEAREST, len(nodes)) - 1, axis=1)[:, :NEAREST]
         for k, partners in zip(own.tolist(), nearest.tolist()):
-            for other in {*partners, centre} - {low + k}:
+            for other in {*partners, centre, 0} - {low + k}:
                 if agree[k, other] >= LEAST_AGREEMENT:
                     yield int(nodes[low + k]), int(nodes[other])
 
@@ -198,6 +198,17 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["a", "b"]).filter(near)
 
 
+def bounded_blocks(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``members`` of the ``shared`` buckets, dealt into blocks of about ``BLOCK`` whatever their texts are.
+
+    A bucket's first member is in all of its blocks and so links them.
+    """
+    blocks = F.ceil(F.col("count") / BLOCK)
+    own = F.array(F.pmod(F.xxhash64("key", "node"), blocks))
+    block = F.explode(F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own))
+    return members.join(shared, "key").select("key", block.alias("block"), "node", "signature")
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """For every row the smallest ``doc_id`` of its group of equal and nearly equal texts, as ``group_id``.
 
@@ -221,11 +232,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     distinct = sketches.withColumnRenamed("doc_id", "node").join(nodes, ["digest", "node"], "left_semi")
 
     rows = distinct.select("node", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").count().filter("count > 1")
-    # A large bucket is cut by two further registers, on which similar texts mostly agree.
-    blocks = F.ceil(F.col("count") / BLOCK)
-    cut = F.pmod(F.xxhash64("key", F.substring("signature", 1, 1), F.substring("signature", REGISTERS, 1)), blocks)
-    buckets = distinct.select("node", "signature", F.explode("bands").alias("key")).join(shared, "key").select("key", cut.alias("block"), "node", "signature")
+    shared = rows.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("first")).filter("count > 1")
+    buckets = bounded_blocks(distinct.select("node", "signature", F.explode("bands").alias("key")), shared)
     buckets.repartition("key", "block").sortWithinPartitions("key", "block", "node").mapInArrow(_candidates, "a long, b long").distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 

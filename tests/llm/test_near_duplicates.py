@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from lendscope.llm import near_duplicates
 from lendscope.llm.components import connected_groups
-from lendscope.llm.near_duplicates import drop_near_duplicates, near_groups, shingles, signatures, similarities
+from lendscope.llm.near_duplicates import bounded_blocks, drop_near_duplicates, near_groups, shingles, signatures, similarities
 
 
 def bag(text: str) -> Counter:
@@ -60,6 +61,16 @@ def test_groups_match_brute_force(spark):
     assert found == dict(enumerate(parent))
 
 
+def test_members_with_equal_signatures_are_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    members = spark.range(1000).selectExpr("id node", "7L key", "cast(repeat('s', 80) as binary) signature")
+    shared = spark.createDataFrame([(7, 1000, 0)], "key long, count long, first long")
+    blocks = Counter((row.block, row.node) for row in bounded_blocks(members, shared).collect())
+    sizes = Counter(block for block, _ in blocks)
+    assert {node for _, node in blocks} == set(range(1000)) and len(sizes) == 20
+    assert max(sizes.values()) < 100 and all((block, 0) in blocks for block in sizes)
+
+
 def test_a_chain_is_one_group(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(40)] + [(90, 80)], "a long, b long")
     assert {row.node: row.group for row in connected_groups(links).collect()} == {**{k: 0 for k in range(41)}, 80: 80, 90: 80}
