@@ -23,8 +23,10 @@ REGISTERS = BANDS * BAND_ROWS
 LEAST_AGREEMENT = 48
 # About so many members of a bucket are compared with each other at once.
 BLOCK = 2_000
-# Partners that each member of a block is paired with, besides its most typical and its first member.
+# Partners that each member of a block is paired with, besides the block's most typical member.
 NEAREST = 4
+# The pairs of blocks that a member is compared in.
+MEETS = """array(struct(block AS low, block AS high))"""
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,6 +115,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = part.column("text")
         rows, hashes = shingles(column)
         found = signatures(rows, hashes, len(column))
+        # Keys and short signatures hold the same bits, so that two signatures tell which buckets their texts share.
+        found &= 0xFF
         keys = np.zeros((len(column), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(BAND_ROWS):
             keys = mix(keys * _ODD + found[:, k::BAND_ROWS])
@@ -123,12 +127,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(digests, pa.binary()),
              pa.array([k if ok else [] for k, ok in zip(keys.view(np.int64), has_words)], pa.list_(pa.int64())),
-             pa.array([s.tobytes() for s in (found & 0xFF).astype(np.uint8)], pa.binary())],
+             pa.array([s.tobytes() for s in found.astype(np.uint8)], pa.binary())],
             names=["doc_id", "digest", "bands", "signature"])
 
 
 def _compare(nodes: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For each member of a block its most similar members, the most typical one and the first."""
+    """For each member of a block its most similar members, and the block's most typical one."""
     typical = marks[:, 0]
     if len(nodes) > 2:
         votes = np.apply_along_axis(lambda column: np.bincount(column, minlength=256).argmax(), 0, marks)
@@ -140,7 +144,7 @@ def _compare(nodes: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
         agree[own, low + own] = -1
         nearest = np.argpartition(-agree, min(NEAREST, len(nodes)) - 1, axis=1)[:, :NEAREST]
         for k, partners in zip(own.tolist(), nearest.tolist()):
-            for other in {*partners, centre, 0} - {low + k}:
+            for other in {*partners, centre} - {low + k}:
                 if agree[k, other] >= LEAST_AGREEMENT:
                     yield int(nodes[low + k]), int(nodes[other])
 
@@ -170,21 +174,22 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _elements(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One element for every occurrence of a shingle in a row: the row and a hash that counts occurrences."""
+    """One element for every occurrence of a shingle in a row: the row and a hash of the shingle and its earlier occurrences."""
     rows, hashes = shingles(column)
     keys = mix(hashes + rows.astype(np.uint64) * _ODD)
     order = np.argsort(keys, kind="stable")
-    keys, rows = keys[order], rows[order]
+    keys, rows, hashes = keys[order], rows[order], hashes[order]
     fresh = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, dtype=bool)
     first = np.flatnonzero(fresh)
     nth = np.arange(len(keys)) - first[np.cumsum(fresh) - 1]
-    return rows, mix(keys + nth.astype(np.uint64))
+    return rows, mix(hashes + nth.astype(np.uint64) * _ODD)
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact weighted Jaccard similarity of the shingles of two text columns, row by row."""
     (rows_a, a), (rows_b, b) = _elements(left), _elements(right)
-    both, order = np.concatenate([a, b]), np.concatenate([rows_a, rows_b])
+    order = np.concatenate([rows_a, rows_b])
+    both = mix(np.concatenate([a, b]) + order.astype(np.uint64) * _ODD)
     by = np.argsort(both)
     shared = by[1:][both[by[1:]] == both[by[:-1]]]
     overlap = np.bincount(order[shared], minlength=len(left))
@@ -198,10 +203,119 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["a", "b"]).filter(near)
 
 
+def _open_pairs(part: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of two blocks of a bucket, each with the members of other groups that may be near it.
+
+    A pair is left to the first bucket that it shares.  ``groups`` may change on the way.
+    """
+    marks = np.frombuffer(b"".join(part.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
+    bands = np.ascontiguousarray(marks).view(np.uint32)
+    band, low, high = (part.column(name)[0].as_py() for name in ("band", "low", "high"))
+    block = part.column("block").to_numpy()
+    right = np.flatnonzero(block == high)
+    for k in np.flatnonzero(block == low).tolist():
+        others = right[groups[right] != groups[k]]
+        if low == high:
+            others = others[others > k]
+        others = others[np.count_nonzero(marks[others] == marks[k], axis=1) >= LEAST_AGREEMENT]
+        others = others[(bands[others] == bands[k]).argmax(axis=1) == band]
+        if len(others):
+            yield k, others
+
+
+def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each pair of blocks; they follow each other, maybe across batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in ("key", "low", "high")], axis=1)
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for start, end in zip(edges, edges[1:]):
+            if held and (keys[start] != last).any():
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = keys[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _with_open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members that have a partner in another group."""
+    for part in _block_pairs(batches):
+        wanted = np.zeros(part.num_rows, dtype=bool)
+        for k, others in _open_pairs(part, part.column("group").to_numpy()):
+            wanted[k] = True
+            wanted[others] = True
+        yield from part.filter(pa.array(wanted)).to_batches()
+
+
+def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the groups of members whose texts are near; pairs that earlier links have joined are not compared."""
+    for part in _block_pairs(batches):
+        found, base = [], 0
+        for chunk in part.column("text").chunks:
+            rows, elements = _elements(chunk)
+            order = np.argsort(rows, kind="stable")
+            found.append((rows[order] + base, elements[order]))
+            base += len(chunk)
+        rows, elements = (np.concatenate(column) for column in zip(*found))
+        names, elements = np.unique(elements, return_inverse=True)
+        sizes = np.bincount(rows, minlength=part.num_rows)
+        starts = np.cumsum(sizes) - sizes
+        groups, own = part.column("group").to_numpy().copy(), np.zeros(len(names), dtype=bool)
+        links: list[tuple[int, int]] = []
+        for k, others in _open_pairs(part, groups):
+            mine = elements[starts[k]:starts[k] + sizes[k]]
+            own[mine] = True
+            firsts = np.cumsum(sizes[others]) - sizes[others]
+            places = np.arange(sizes[others].sum()) + np.repeat(starts[others] - firsts, sizes[others])
+            overlap = np.add.reduceat(own[elements[places]], firsts, dtype=np.int64)
+            own[mine] = False
+            near = overlap / (sizes[k] + sizes[others] - overlap) >= LEAST_SIMILARITY
+            for group in np.unique(groups[others[near]]).tolist():
+                links.append((int(groups[k]), group))
+                groups[groups == group] = groups[k]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*links)], names=["a", "b"])
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, source: DataFrame, folder: str) -> DataFrame:
+    """All links between different ``groups`` that share a bucket, as pairs of group labels.
+
+    ``members`` are those of buckets in which not every pair has been compared.  Pairs
+    within a group need no comparison, so a bucket's largest group has blocks of its
+    own that meet only the blocks of the rest.
+    """
+    spark = members.sparkSession
+    members.join(groups, "node", "left").select("key", "band", "node", "signature", F.coalesce("group", "node").alias("group")).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    sizes = members.groupBy("key", "group").count().groupBy("key").agg(
+        F.count("*").alias("groups"), F.sum("count").alias("total"), F.max(F.struct("count", "group")).alias("main")).filter("groups > 1")
+    small = F.col("total") <= BLOCK
+    plan = sizes.select(
+        "key", F.when(~small, F.col("main.group")).alias("main"),
+        F.when(small, 1).otherwise(F.ceil((F.col("total") - F.col("main.count")) / BLOCK)).alias("others"),
+        F.when(small, 0).otherwise(F.ceil(F.col("main.count") / BLOCK)).alias("mains"))
+    deal = F.xxhash64("key", "node")
+    block = F.when(F.col("group") == F.col("main"), F.col("others") + F.pmod(deal, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(deal, "others"))
+    meets = F.expr(MEETS)
+    dealt = members.join(plan, "key").withColumn("block", block.cast("long")).withColumn("meets", F.explode(meets)).select(
+        "key", "band", "meets.low", "meets.high", "block", "node", "group", "signature")
+    columns = "key long, band int, low long, high long, block long, node long, group long, signature binary"
+    order = ("key", "low", "high")
+    dealt.repartition(*order).sortWithinPartitions(*order, "node").mapInArrow(_with_open_pairs, columns).write.parquet(f"{folder}/open")
+    wanted = spark.read.parquet(f"{folder}/open")
+    texts = source.join(wanted.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").toDF("node", "text")
+    return wanted.join(texts, "node").repartition(*order).sortWithinPartitions(*order, "node").mapInArrow(_join_groups, "a long, b long")
+
+
 def bounded_blocks(members: DataFrame, shared: DataFrame) -> DataFrame:
     """The ``members`` of the ``shared`` buckets, dealt into blocks of about ``BLOCK`` whatever their texts are.
 
-    A bucket's first member is in all of its blocks and so links them.
+    A bucket's first member is in all of its blocks, finds partners in each and so links them.
     """
     blocks = F.ceil(F.col("count") / BLOCK)
     own = F.array(F.pmod(F.xxhash64("key", "node"), blocks))
@@ -215,8 +329,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
     Two texts are linked if the weighted Jaccard similarity of their five-word
     shingles is 0.8 or more, and groups are connected by links.  Equal texts are one
     node.  Texts that agree on a band of their signatures share a bucket.  In it each
-    is paired with the four most similar members and the most typical one, so pairs grow
-    with the members, not with their square, and every pair is verified on the full texts.
+    is first paired with its most similar members and a typical one, which joins most
+    groups.  Then all pairs of a bucket whose texts are still in different groups are
+    compared.  Every link is verified on the full texts.
     Pairs at 0.8 share a bucket with a chance of over 99.99%.  Null and empty texts
     form one group; a null ``doc_id`` gets a null group unless another row shares its text.
     """
@@ -241,9 +356,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     texts = source.join(needed, "doc_id", "left_semi")
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = with_texts.mapInArrow(_verify, "a long, b long")
-    groups = connected_groups(links)
-    return members.join(groups, "node", "left").select("doc_id", F.coalesce("group", "node").alias("group_id"))
+    groups = connected_groups(with_texts.mapInArrow(_verify, "a long, b long"))
+
+    # In a smaller bucket every member has met all others.
+    wide = distinct.select("node", "signature", F.posexplode("bands").alias("band", "key")).join(shared.filter(F.col("count") > NEAREST + 1).select("key"), "key")
+    joined = connected_groups(_links_between_groups(wide, groups, source, folder)).toDF("first_group", "joined")
+    found = members.join(groups, "node", "left").withColumn("first_group", F.coalesce("group", "node")).join(joined, "first_group", "left")
+    return found.select("doc_id", F.coalesce("joined", "first_group").alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -61,6 +61,27 @@ def test_groups_match_brute_force(spark):
     assert found == dict(enumerate(parent))
 
 
+def two_families(name: str) -> list[str]:
+    """Two texts with 24 close revisions each; only the last revisions of both are near each other."""
+    words = [f"{name}-{k}" for k in range(500)]
+
+    def changed(*places: int) -> str:
+        return " ".join(f"{word}x" if k in places else word for k, word in enumerate(words))
+
+    apart = range(10, 114, 8)
+    left = [changed(), *(changed(k) for k in range(120, 304, 8)), changed(apart[0])]
+    right = [changed(*apart), *(changed(*apart, k) for k in range(310, 494, 8)), changed(*apart[:-1])]
+    near = [(a, b) for a, one in enumerate(left) for b, other in enumerate(right) if jaccard(one, other) >= 0.8]
+    assert near == [(24, 24)]
+    return left + right
+
+
+def test_one_link_joins_two_families(spark):
+    texts = [text for n in range(12) for text in two_families(f"f{n}")]
+    found = near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.group_id for row in found} == {k: k - k % 50 for k in range(len(texts))}
+
+
 def test_members_with_equal_signatures_are_spread_over_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 50)
     members = spark.range(1000).selectExpr("id node", "7L key", "cast(repeat('s', 80) as binary) signature")
