@@ -26,7 +26,9 @@ BLOCK = 2_000
 # Partners that each member of a block is paired with, besides the block's most typical member.
 NEAREST = 4
 # The pairs of blocks that a member is compared in.
-MEETS = """array(struct(block AS low, block AS high))"""
+MEETS = """concat(
+    transform(sequence(0L, least(block, others - 1)), k -> struct(k AS low, block AS high)),
+    if(block < others AND block + 1 < others + mains, transform(sequence(block + 1, others + mains - 1), k -> struct(block AS low, k AS high)), array()))"""
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

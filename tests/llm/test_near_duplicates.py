@@ -82,6 +82,13 @@ def test_one_link_joins_two_families(spark):
     assert {row.doc_id: row.group_id for row in found} == {k: k - k % 50 for k in range(len(texts))}
 
 
+def test_blocks_of_a_large_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    texts = [text for n in range(12) for text in two_families(f"f{n}")]
+    found = near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.group_id for row in found} == {k: k - k % 50 for k in range(len(texts))}
+
+
 def test_members_with_equal_signatures_are_spread_over_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 50)
     members = spark.range(1000).selectExpr("id node", "7L key", "cast(repeat('s', 80) as binary) signature")
