@@ -18,8 +18,6 @@ from lendscope.session import work_path
 # A node is template if one text fills it on so large a share of at least so many pages.
 TEMPLATE_SHARE = 0.8
 LEAST_PAGES = 5
-# The main region is entered as long as one child holds this share of the varying text.
-REGION_SHARE = 0.7
 MOSTLY_LINKS = 0.5
 CONTAINERS = frozenset("page html body main article section div table tbody tr td center".split())
 FURNITURE_TAGS = frozenset("head nav footer aside form menu dialog button select fieldset".split())
@@ -54,7 +52,7 @@ def content_nodes(page: str, reference: str, slots: tuple[Slot, ...]) -> frozens
     """The nodes of a page that hold its main text, given what its host's pages put into the reference tree.
 
     Text that varies between pages is content, text that stays is template.  The main
-    region is the deepest container with most of the varying text.  Its nodes are
+    region is the deepest container with all of the varying text.  Its nodes are
     content unless they are template, furniture or mostly links.  If the region's
     largest node is itself constant, the pages are copies and nothing counts as template.
     """
@@ -79,7 +77,7 @@ def content_nodes(page: str, reference: str, slots: tuple[Slot, ...]) -> frozens
     region = 0
     while True:
         inner = max(nodes.children[region], key=weight.__getitem__, default=None)
-        if inner is None or nodes.labels[inner].split(" ")[0] not in CONTAINERS or not weight[inner] or weight[inner] < REGION_SHARE * weight[0]:
+        if inner is None or nodes.labels[inner].split(" ")[0] not in CONTAINERS or not weight[inner] or weight[inner] < weight[0]:
             break
         region = inner
     partners = align_trees(page, reference)

@@ -28,6 +28,12 @@ def test_varying_slots_are_content_and_constant_ones_template(spark):
     assert found == {n: f"Story {n} & more\nFirst bold {n}.\nSecond <one> of {n}." for n in range(8)}
 
 
+def test_title_and_lead_beside_the_body_stay(spark):
+    for outer in ("article", "div"):
+        pages = [(n, f"https://{outer}.example/{n}", f"<{outer}><h1>Title {n}</h1><p>Lead {n}</p><div class='body'><p>{f'Long story {n}. ' * 20}</p></div></{outer}>") for n in range(8)]
+        assert extracted(spark, pages) == {n: f"Title {n}\nLead {n}\n" + (f"Long story {n}. " * 20).strip() for n in range(8)}
+
+
 def test_copies_of_one_page_keep_their_text(spark):
     found = extracted(spark, [(n, "https://copies.example/x", page("Same", "<p>The only story that there is.")) for n in range(9)])
     assert set(found.values()) == {"Same\nBrought to you daily\nThe only story that there is."}
