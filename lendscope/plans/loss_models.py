@@ -10,6 +10,8 @@ and metrics as aggregations over the scored table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,15 +147,17 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
     For LGD the correlation is that of predicted and observed recovery rates
     (one minus the loss rate), which equals the loss-rate correlation.
-    Models are trained and stored first when none is stored.
+    Models are trained and stored first when none is stored, both at once, as boosting
+    is a long row of small jobs.
     """
+    models = {"lgd": (lgd_model_training, "lgd_pred", "loss_rate"), "ead": (ead_model_training, "ead_pred", "ead_ratio")}
+    folders = {name: model_dir_for(spark, base_dir, name) for name in models}
+    missing = [name for name, folder in folders.items() if not path_exists(spark, f"{folder}/scores/_SUCCESS")]
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        list(pool.map(lambda name: models[name][0](spark, base_dir, folders[name]), missing))
     out = []
-    for name, train, pred, label in (("lgd", lgd_model_training, "lgd_pred", "loss_rate"),
-                                     ("ead", ead_model_training, "ead_pred", "ead_ratio")):
-        model_dir = model_dir_for(spark, base_dir, name)
-        if not path_exists(spark, f"{model_dir}/scores/_SUCCESS"):
-            train(spark, base_dir, model_dir)
-        scored = spark.read.parquet(f"{model_dir}/scores")
+    for name, (_, pred, label) in models.items():
+        scored = spark.read.parquet(f"{folders[name]}/scores")
         m = modeling.regression_summary(scored, ["split"], label, pred)
         out.append(m.select(F.lit(name).alias("model"), "split", "rows", "rmse", "mae", "mape", "r2", "msle",
                             "correlation"))

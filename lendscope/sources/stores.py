@@ -34,12 +34,15 @@ def replace_partitions(rows: DataFrame, store_path: str, partition_cols: Sequenc
 
     ``rows`` may be derived from the store itself.  A stop before the staged copy is
     complete leaves the store as it was.  After a stop during the replacement,
-    ``finish_replacement`` completes it from the staged copy.
+    ``finish_replacement`` completes it from the staged copy.  Once published, the copy is
+    removed again.
     """
     spark = rows.sparkSession
     staged = f"{_staging(store_path)}/{time.time_ns():020d}"
     rows.write.parquet(staged)
     _publish(spark, staged, rows.schema, store_path, partition_cols)
+    fs, folder = _file_system(spark, staged)
+    fs.delete(folder, True)
 
 
 def finish_replacement(spark: SparkSession, store_path: str, schema, partition_cols: Sequence[str]) -> None:
