@@ -86,11 +86,23 @@ def _classifier(config: dict) -> GBTClassifier:
     )
 
 
-def fit_pd_pipeline(train: DataFrame, config: dict = PD_CONFIG) -> PipelineModel:
-    """Preprocessing and trees, both fitted on ``train``."""
+def fit_pd_pipeline(train: DataFrame, config: dict = PD_CONFIG, validation: DataFrame | None = None) -> PipelineModel:
+    """Preprocessing and trees, both fitted on ``train``.
+
+    With ``validation`` rows, boosting ends where their loss is least.  Spark's own early
+    stopping ends at the first tree that does not help, which noise brings on too soon; so
+    all trees are grown and judged, and the model is fitted again with the best number,
+    which gives the same first trees.
+    """
     prep = modeling.fit_preprocessing(train, PD_NUMERIC, PD_CATEGORICAL)
-    fit_rows = prep.transform(train).withColumn("label", F.col("default_flag").cast("double"))
-    return PipelineModel(stages=[*prep.stages, _classifier(config).fit(fit_rows)])
+    labelled = lambda rows: prep.transform(rows).withColumn("label", F.col("default_flag").cast("double"))
+    trees = _classifier(config).fit(labelled(train))
+    if validation is not None and not validation.isEmpty():
+        losses = trees.evaluateEachIteration(labelled(validation))
+        best = losses.index(min(losses)) + 1
+        if best < len(losses):
+            trees = _classifier({**config, "max_iter": best}).fit(labelled(train))
+    return PipelineModel(stages=[*prep.stages, trees])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -144,7 +156,8 @@ def train_pd_model(spark: SparkSession, base_dir: str, model_dir: str | None = N
     """Train, evaluate per split, cross-validate, store and verify the stored model; returns the split metrics."""
     model_dir = model_dir or model_dir_for(spark, base_dir)
     table = model_table(spark, base_dir).cache()
-    model = fit_pd_pipeline(table.filter(F.col("split") == "train"), config)
+    model = fit_pd_pipeline(table.filter(F.col("split") == "train"), config, table.filter(F.col("split") == "validation"))
+    config = {**config, "max_iter": model.stages[-1].getNumTrees}
     scored = score(model, table).cache()
     split_metrics = evaluation(scored, ["split"]).cache()
     bench = grade_ranking_auc(table, ["split"])

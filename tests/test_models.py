@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,7 @@ def test_default_model_beats_the_grade_ranking(spark, data_root, scratch_dir):
     metrics = pd_model.train_pd_model(spark, folder, f"{scratch_dir}/pd", cross_validate=False).filter("split = 'test'").first()
     grade = spark.read.parquet(f"{scratch_dir}/pd/grade_benchmark").filter("split = 'test'").first()
     assert metrics["auc"] > max(0.70, grade["grade_auc"])
+    # Boosting ended where the validation rows' loss was least, and the stored settings say so.
+    trees = _trees(f"{scratch_dir}/pd").getNumTrees
+    settings = json.loads(spark.read.json(f"{scratch_dir}/pd/config").first()["config"])
+    assert settings["max_iter"] == trees < pd_model.PD_CONFIG["max_iter"]
