@@ -7,7 +7,7 @@ import re
 from functools import lru_cache
 from typing import NamedTuple
 
-# Elements whose content is no text of the page.
+# Elements whose content is no text of the page; a self-closed one has none.
 RAW = ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "object")
 # Elements that stand in a line of text and do not end a block.
 INLINE = frozenset(
@@ -18,7 +18,7 @@ _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<({'|'.join(RAW)})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 

@@ -34,6 +34,25 @@ def test_title_and_lead_beside_the_body_stay(spark):
         assert extracted(spark, pages) == {n: f"Title {n}\nLead {n}\n" + (f"Long story {n}. " * 20).strip() for n in range(8)}
 
 
+def test_self_closed_and_custom_elements_hide_nothing(spark):
+    found = extracted(spark, [(1, "http://a.example/", '<p>one <svg width="3"/> two</p><p>three</p>'), (2, "http://b.example/", "<p>one</p><object-view>two</object-view><p>three</p>"),
+                              (3, "http://c.example/", "<p>one<svg><text>no</text></svg></p><script src='a'></script><p>two</p>")])
+    assert found == {1: "one two\nthree", 2: "one\ntwo\nthree", 3: "one\ntwo"}
+
+
+def test_headlines_that_differ_from_the_usual_one_stay(spark):
+    body = "<div class='body'><p>{}</p></div></article>"
+    pages = [(n, "http://daily.example/", f"<article><h1>{'Daily update' if n < 8 else f'Special {n}'}</h1>" + body.format(f"Story number {n} is long. " * 9)) for n in range(10)]
+    found = extracted(spark, pages)
+    assert all(found[n].startswith(f"Special {n}\nStory") for n in (8, 9)) and all(found[n].startswith("Story") for n in range(8))
+
+
+def test_source_lists_in_articles_stay_and_menus_go(spark):
+    links = lambda n: f"<ul><li><a href='/{n}'>Link {n}</a></li></ul>"
+    pages = [(n, "http://links.example/", f"<div>{links(n)}<article><p>{f'Story {n}. ' * 20}</p>{links(-n - 1)}</article></div>") for n in range(8)]
+    assert extracted(spark, pages) == {n: (f"Story {n}. " * 20).strip() + f"\nLink {-n - 1}" for n in range(8)}
+
+
 def test_copies_of_one_page_keep_their_text(spark):
     found = extracted(spark, [(n, "https://copies.example/x", page("Same", "<p>The only story that there is.")) for n in range(9)])
     assert set(found.values()) == {"Same\nBrought to you daily\nThe only story that there is."}
