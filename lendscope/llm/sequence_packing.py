@@ -22,7 +22,6 @@ END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # How byte-level vocabularies of this kind cut a text before merging.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_SPACE = re.compile(r"\s{1000}")
 
 
 @lru_cache(maxsize=1)
@@ -51,8 +50,8 @@ class ByteTokens:
 
     The file's vocabulary is a byte-level one whose ids rank the merges, so the
     faster of the two public encoders for such vocabularies can apply it.  Texts with
-    very long white space, where that one gives up, go to the file's own library.
-    Strings of special tokens are plain text.
+    very long white space, where that one gives up, and texts that spell out a special
+    token go to the file's own library.
     """
 
     def __init__(self, path: str):
@@ -61,14 +60,14 @@ class ByteTokens:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         special = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._own_library = re.compile("|".join([r"\s{1000}", *map(re.escape, special)]))
         ranks = {_token_bytes(token): rank for token, rank in self._tokenizer.get_vocab().items() if token not in special}
         self._fast = tiktoken.Encoding("packing", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        if _LONG_SPACE.search(text):
+        if self._own_library.search(text):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self._fast.encode_ordinary(text)

@@ -55,9 +55,7 @@ def test_large_histogram_comes_within_a_thousandth_of_the_bound():
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(tokenizer_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_path())
 
 
 def test_ids_equal_those_of_the_tokenizer_file(tokenizer):

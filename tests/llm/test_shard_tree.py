@@ -21,11 +21,24 @@ def test_slots_are_gapless_and_a_new_shard_only_receives(spark, odd_docs, odd_ro
     assert assign_shards(odd_docs).count() == len(odd_rows) and assign_shards(no_docs).count() == 0
 
 
-def test_changed_weight_moves_rows_only_from_or_to_its_shard(spark):
+def test_growing_step_by_step_gives_the_announced_places(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    before = {r.doc_id: r.grown_shard for r in assign_shards(docs, 40).collect()}
+    after = assign_shards(docs, 41, laid_out=40).collect()
+    assert before == {r.doc_id: r.shard for r in after}
+    assert {r.grown_shard for r in after if r.grown_shard != r.shard} == {41}
+
+
+def test_changed_weight_moves_rows_only_within_or_into_its_subtree(spark):
+    """Each level is chosen in turn, so a row that moves ends in the region whose weight grew, and there in the rack or the shard that grew."""
     tree = storage_tree(12, per_rack=2, racks_per_region=3)
     heavier = [shard._replace(weight=3.0) if shard.number == 5 else shard for shard in tree]
     rows = spark.range(6000).select(descend(F.col("id"), tree).alias("a"), descend(F.col("id"), heavier).alias("b")).collect()
-    assert all(row.b == 5 for row in rows if row.a != row.b)
+    region, rack = ({s.number: getattr(s, level) for s in tree} for level in ("region", "rack"))
+    moved = [row for row in rows if row.a != row.b]
+    assert all(region[row.b] == region[5] for row in moved)
+    assert all(rack[row.b] == rack[5] for row in moved if region[row.a] == region[5])
+    assert all(row.b == 5 for row in moved if rack[row.a] == rack[5])
     assert abs(sum(row.b == 5 for row in rows) / 6000 - 3 / 14) < 0.03
 
 
