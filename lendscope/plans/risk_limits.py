@@ -122,6 +122,19 @@ PERFORMING_STATES = ["VIGENTE", "VENCIDO"]
 BACKTEST_HORIZON = 12
 
 
+def performing_loans(spark: SparkSession, base_dir: str, columns: list[str], horizon: int) -> DataFrame:
+    """Performing loan-months at least ``horizon`` months before the newest, with ``defaults_ahead``: 1 if the loan defaults in those months.
+
+    ``month`` is the row's month as a running number.
+    """
+    lm = current_loan_months(spark, base_dir, ["id_fecha", "estado_prestamo", *columns]).withColumn("month", month_index("id_fecha"))
+    last = read_table(spark, base_dir, "loan_months").agg(F.max(month_index("id_fecha"))).first()[0]
+    # Each loan has at most one row per month, so a loan's window is short.
+    ahead = Window.partitionBy("numero_prestamo").orderBy("month").rangeBetween(1, horizon)
+    defaults = F.coalesce(F.max(F.when(F.col("estado_prestamo") == "DEFAULT", 1).otherwise(0)).over(ahead), F.lit(0))
+    return lm.withColumn("defaults_ahead", defaults).filter(F.col("estado_prestamo").isin(PERFORMING_STATES) & (F.col("month") <= (last or 0) - horizon))
+
+
 def rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = BACKTEST_HORIZON) -> DataFrame:
     """Predicted PD of each month's performing loans against their default over the next ``horizon`` months.
 
@@ -131,26 +144,15 @@ def rolling_backtest(spark: SparkSession, base_dir: str, horizon: int = BACKTEST
     """
     if horizon not in (12, 24):
         raise ValueError("horizon must be 12 or 24 months")
-    cols = ["id_fecha", "id_riesgo", "estado_prestamo", "probabilidad_default"]
-    lm = current_loan_months(spark, base_dir, cols).withColumn("_m", month_index("id_fecha"))
-    last = read_table(spark, base_dir, "loan_months").agg(F.max(month_index("id_fecha"))).first()[0]
-    if last is None:
-        last = 0
-    # Each loan has at most one row per month, so a loan's window is short.
-    ahead = Window.partitionBy("numero_prestamo").orderBy("_m").rangeBetween(1, horizon)
-    flagged = lm.withColumn(
-        "_defaults_ahead",
-        F.max(F.when(F.col("estado_prestamo") == "DEFAULT", 1).otherwise(0)).over(ahead),
-    )
-    cohort = flagged.filter(F.col("estado_prestamo").isin(PERFORMING_STATES) & (F.col("_m") <= last - horizon))
+    cohort = performing_loans(spark, base_dir, ["id_riesgo", "probabilidad_default"], horizon)
     grades = rating_bands(spark, base_dir, ["grado_interno"])
-    g = catalogue_join(cohort, grades, "id_riesgo", "left").groupBy("id_fecha", "_m", "grado_interno").agg(
+    g = catalogue_join(cohort, grades, "id_riesgo", "left").groupBy("id_fecha", "month", "grado_interno").agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg(F.col("probabilidad_default").cast("double")).alias("predicted"),
-        F.sum(F.coalesce(F.col("_defaults_ahead"), F.lit(0))).alias("_defaulted"),
+        F.sum("defaults_ahead").alias("_defaulted"),
     )
     # One row per (month, grade): each grade's window spans its months only.
-    older = Window.partitionBy("grado_interno").orderBy("_m").rangeBetween(Window.unboundedPreceding, -horizon)
+    older = Window.partitionBy("grado_interno").orderBy("month").rangeBetween(Window.unboundedPreceding, -horizon)
     return g.select(
         "id_fecha", "grado_interno", "loans", "predicted",
         (F.col("_defaulted") / F.col("loans")).alias("observed"),
