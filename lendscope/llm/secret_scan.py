@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.labelled_rows import bounded_sample
-from lendscope.llm.tag_model import BEGIN, INSIDE, OUTSIDE, TagModel, best_tags, fit_tags
+from lendscope.llm.secret_examples import training_texts
+from lendscope.llm.secret_features import N_FEATURES, N_SLOTS, Tokens, token_features
+from lendscope.llm.tag_model import BEGIN, INSIDE, OUTSIDE, TagModel, decode, fit_tags
 from lendscope.llm.text_arrays import bounded_slices, text_bytes
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -22,16 +23,14 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 KINDS = ["assign", "access", "hex", "tagged"]
 LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX = 12, 18, 16
 PLACEHOLDER = "[secret]"
+# Marks that end a sentence or a quotation, not a secret.
+_CLOSING = ".,;:!?\"'`)]}>"
 
-# About so many documents are used for training.
-TRAINING_ROWS = 20_000
-N_FEATURES = 1 << 13
-SIDE_TOKENS = 4
-SIDE_CHARACTERS = 80
-# Shorter tokens, and tokens with fewer digits, are never tagged.
-LEAST_TAGGED, LEAST_DIGITS = 12, 2
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+|[^\sA-Za-z0-9+/_.=-]")
-_SHAPES = str.maketrans({**dict.fromkeys("abcdef", "h"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"), **dict.fromkeys("0123456789", "9")})
+# About so many documents are used for training; each gives at most eight windows of WINDOW tokens.
+TRAINING_ROWS = 2_000
+WINDOW = 16
+# Long texts are decoded in stretches of CORE tokens, each with MARGIN more on both sides.
+CORE, MARGIN = 96, 16
 
 
 class Span(NamedTuple):
@@ -50,8 +49,6 @@ def _byte_table(characters: str) -> np.ndarray:
 
 
 _HEX = _byte_table("0123456789abcdef")
-_DIGIT = _byte_table("0123456789")
-_TOKEN_BYTE = _byte_table("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
 
 
 def _runs(inside: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,119 +77,112 @@ def fixed_spans(text: str, hex_runs: list[tuple[int, int]]) -> list[Span]:
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def _features(tokens: list[str], at: int, file_marks: str) -> list[int]:
-    """Feature numbers of one token: shape, length, mix of characters, neighbours and file."""
-    token = tokens[at]
-    shape = token[:40].translate(_SHAPES)
-    short = re.sub(r"(.)\1+", r"\1+", shape)[:8]
-    length = len(token)
-    digits = sum(c.isdigit() for c in token)
-    before, earlier = (tokens[at - k].lower()[:12] if at >= k else "" for k in (1, 2))
-    after = tokens[at + 1].lower()[:12] if at + 1 < len(tokens) else ""
-    word = next((t.lower() for t in reversed(tokens[:at]) if t.isalpha()), "")[:12]
-    told = (
-        f"kinds {''.join(sorted(set(shape)))[:8]}", f"length {min(length, 64) // 4}", f"digits {4 * digits // max(length, 1)}",
-        f"varied {8 * len(set(token[:64])) // max(min(length, 64), 1)}", f"shape {short}", f"start {token[:4] if length >= LEAST_TAGGED else token[:12].lower()}",
-        f"before {before if len(before) == 1 or before.isalpha() else '9'}", f"earlier {earlier if len(earlier) == 1 or earlier.isalpha() else '9'}",
-        f"after {after if len(after) == 1 else 'w'}", f"word {word}", f"file {file_marks} {length >= LEAST_TAGGED}", f"long {length >= LEAST_TAGGED} {digits >= LEAST_DIGITS}",
-    )
-    return [1 + zlib.crc32(feature.encode()) % (N_FEATURES - 1) for feature in told]
-
-
-_SLOTS = len(_features(["a"], 0, ""))
-
-
-def _window(text: str, start: int, end: int, file_marks: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Features and places of a token and of the four tokens on either side."""
-    low = max(0, start - SIDE_CHARACTERS)
-    left = [(low + m.start(), low + m.end()) for m in _TOKEN.finditer(text[low:start])][-SIDE_TOKENS:]
-    right = [(end + m.start(), end + m.end()) for m in _TOKEN.finditer(text[end:end + SIDE_CHARACTERS])][:SIDE_TOKENS]
-    places = [*left, (start, end), *right]
-    tokens = [text[a:b] for a, b in places]
-    inputs = np.zeros((2 * SIDE_TOKENS + 1, _SLOTS), dtype=np.int64)
-    shift = SIDE_TOKENS - len(left)
-    for k in range(len(tokens)):
-        inputs[shift + k] = _features(tokens, k, file_marks)
-    return inputs, [(-1, -1)] * shift + places + [(-1, -1)] * (SIDE_TOKENS - len(right))
-
-
-def _scan(column: pa.Array) -> Iterator[tuple[str, list[Span], list[tuple[np.ndarray, list[tuple[int, int]]]]]]:
-    """For each text its fixed spans, and a window around each token that may be tagged."""
-    data, offsets = text_bytes(column)
-    dark = (data & 0xC0) != 0x80
-    characters = np.concatenate([[0], np.cumsum(dark)])
-
-    def by_text(start: np.ndarray, end: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-        docs = np.searchsorted(offsets, start, side="right") - 1
-        base = characters[offsets[docs]]
-        found: dict[int, list[tuple[int, int]]] = {}
-        for doc, a, b in zip(docs.tolist(), (characters[start] - base).tolist(), (characters[end] - base).tolist()):
-            found.setdefault(doc, []).append((a, b))
-        return found
-
-    hexes = by_text(*_runs(_HEX[data], offsets, LEAST_HEX))
-    start, end = _runs(_TOKEN_BYTE[data], offsets, LEAST_TAGGED)
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    numbered = digits[end] - digits[start] >= LEAST_DIGITS
-    tokens = by_text(start[numbered], end[numbered])
-    for number, text in enumerate(column.to_pylist()):
-        text = text or ""
-        windows = []
-        if number in tokens:
-            marks = f"{min(text.count('='), 3)}{min(text.count('{'), 2)}{min(len(tokens[number]), 4)}"
-            for a, b in tokens[number]:
-                b -= len(text[a:b]) - len(text[a:b].rstrip("."))
-                if b - a >= LEAST_TAGGED:
-                    windows.append(_window(text, a, b, marks))
-        yield text, fixed_spans(text, hexes.get(number, [])), windows
+def _hex_runs(data: np.ndarray, offsets: np.ndarray, characters: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+    return _by_text(*_runs(_HEX[data], offsets, LEAST_HEX), offsets, characters)
+
+
+def _by_text(start: np.ndarray, end: np.ndarray, offsets: np.ndarray, characters: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+    """Byte spans as spans of code points, listed by text; ``characters`` counts those before each byte."""
+    docs = np.searchsorted(offsets, start, side="right") - 1
+    base = characters[offsets[docs]]
+    found: dict[int, list[tuple[int, int]]] = {}
+    for doc, a, b in zip(docs.tolist(), (characters[start] - base).tolist(), (characters[end] - base).tolist()):
+        found.setdefault(doc, []).append((a, b))
+    return found
+
+
+def _characters(data: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
 
 
 def learn_secrets(docs: DataFrame) -> TagModel:
-    """Fit the tagger on texts whose secrets the fixed patterns mark.
+    """Fit the tagger on stretches of the texts, with secrets of the fixed patterns and drawn ones in them.
 
-    The patterns' values give the tags; the features see only shapes, neighbours and
-    the file, so the model also finds values of other forms in the same surroundings.
+    The fixed patterns know few forms.  So each text also gives stretches into which a
+    drawn secret, and an ordinary value in like surroundings, have been written.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
+            made = [example for text in rows.column("text").to_pylist() if text for example in training_texts(text)]
+            texts = pa.array([text for text, _, _ in made], pa.string())
+            data, offsets = text_bytes(texts)
+            tokens, characters = token_features(data, offsets), _characters(data)
+            hexes = _hex_runs(data, offsets, characters)
             inputs, tags = [], []
-            for _, spans, windows in _scan(rows.column("text")):
-                for features, places in windows:
-                    inputs.append(features.reshape(-1).tolist())
-                    tags.append(_known_tags(places, spans))
+            edges = np.searchsorted(tokens.doc, np.arange(len(made) + 1))
+            for number, (text, value, centre) in enumerate(made):
+                low, high = edges[number:number + 2]
+                base = characters[offsets[number]]
+                places = list(zip((characters[tokens.start[low:high]] - base).tolist(), (characters[tokens.end[low:high]] - base).tolist()))
+                secrets = [(span.value_start, span.end) for span in fixed_spans(text, hexes.get(number, []))] + ([value] if value else [])
+                first = max(0, min(sum(end <= centre for _, end in places) - WINDOW // 2, len(places) - WINDOW))
+                if len(places) >= WINDOW:
+                    inputs.append(tokens.features[low + first:low + first + WINDOW].reshape(-1).tolist())
+                    tags.append(_known_tags(places, secrets)[first:first + WINDOW])
             yield pa.RecordBatch.from_arrays([pa.array(inputs, pa.list_(pa.int32())), pa.array(tags, pa.list_(pa.int32()))], names=["inputs", "tags"])
 
     found = docs.select("text").mapInArrow(examples, "inputs array<int>, tags array<int>").toPandas()
-    length = 2 * SIDE_TOKENS + 1
-    inputs = np.array(found["inputs"].tolist(), dtype=np.int64).reshape(-1, length, _SLOTS)
-    return fit_tags(inputs, np.array(found["tags"].tolist(), dtype=np.int64).reshape(-1, length), N_FEATURES)
+    inputs = np.array(found["inputs"].tolist(), dtype=np.int64).reshape(-1, WINDOW, N_SLOTS)
+    return fit_tags(inputs, np.array(found["tags"].tolist(), dtype=np.int64).reshape(-1, WINDOW), N_FEATURES, steps=70)
 
 
-def _known_tags(places: list[tuple[int, int]], spans: list[Span]) -> list[int]:
-    tags = []
+def _known_tags(places: list[tuple[int, int]], secrets: list[tuple[int, int]]) -> list[int]:
+    tags: list[int] = []
     for start, end in places:
-        inside = next((span for span in spans if span.value_start < end and start < span.end), None)
-        tags.append(OUTSIDE if inside is None else BEGIN if start <= inside.value_start or not tags or tags[-1] == OUTSIDE else INSIDE)
+        inside = next((low for low, high in secrets if low < end and start < high), None)
+        tags.append(OUTSIDE if inside is None else BEGIN if start <= inside or not tags or tags[-1] == OUTSIDE else INSIDE)
     return tags
 
 
+def _tag_tokens(tokens: Tokens, model: TagModel) -> np.ndarray:
+    """The most likely tag of every token, decoded over whole texts or overlapping stretches of long ones."""
+    count = len(tokens.doc)
+    if not count:
+        return np.zeros(0, dtype=np.int64)
+    # One more row stands for places outside a text.
+    scores = np.zeros((count + 1, 3))
+    for slot in range(N_SLOTS):
+        scores[:-1] += model.features[tokens.features[:, slot]]
+    scores[-1, [BEGIN, INSIDE]] = -1e4
+    first = np.searchsorted(tokens.doc, tokens.doc)
+    cores = np.flatnonzero((np.arange(count) - first) % CORE == 0)
+    places = cores[:, None] + np.arange(-MARGIN, CORE + MARGIN)
+    within = (places >= 0) & (places < count)
+    places = np.where(within, places, count)
+    owner = np.append(tokens.doc, -1)
+    places[owner[places] != tokens.doc[cores][:, None]] = count
+    tags = np.zeros(count + 1, dtype=np.int64)
+    middle = slice(MARGIN, MARGIN + CORE)
+    for low in range(0, len(cores), 4_096):
+        part = places[low:low + 4_096]
+        tags[part[:, middle]] = decode(model, scores[part])[:, middle]
+    return tags[:-1]
+
+
 def find_secrets(column: pa.Array, model: TagModel) -> Iterator[tuple[str, list[Span]]]:
     """Each text with the spans of the fixed patterns and the tagged spans that overlap none of them."""
-    scanned = list(_scan(column))
-    windows = [features for _, _, found in scanned for features, _ in found]
-    tags = iter(best_tags(model, np.stack(windows))[:, SIDE_TOKENS].tolist() if windows else [])
-    for text, spans, found in scanned:
-        added: list[Span] = []
-        for _, places in found:
-            tag = next(tags)
-            start, end = places[SIDE_TOKENS]
-            if tag == OUTSIDE or any(span.start < end and start < span.end for span in spans):
-                continue
-            if tag == INSIDE and added and not text[added[-1].end:start].strip():
-                added[-1] = added[-1]._replace(end=end)
-            else:
-                added.append(Span("tagged", start, end, start))
+    data, offsets = text_bytes(column)
+    characters = _characters(data)
+    hexes = _hex_runs(data, offsets, characters)
+    tokens = token_features(data, offsets)
+    tags = _tag_tokens(tokens, model)
+    marked = np.flatnonzero(tags != OUTSIDE)
+    start, end = tokens.start[marked], tokens.end[marked]
+    # Tokens of one secret follow each other without a gap.
+    joins = np.zeros(len(marked), dtype=bool)
+    joins[1:] = (tags[marked[1:]] == INSIDE) & (start[1:] == end[:-1]) & (tokens.doc[marked[1:]] == tokens.doc[marked[:-1]])
+    firsts = np.flatnonzero(~joins)
+    start, end = start[firsts], end[np.append(firsts[1:], len(marked)) - 1] if len(firsts) else end
+    tagged = _by_text(start, end, offsets, characters)
+    for number, text in enumerate(column.to_pylist()):
+        text = text or ""
+        spans = fixed_spans(text, hexes.get(number, []))
+        added = []
+        for low, high in tagged.get(number, []):
+            value = text[low:high].rstrip(_CLOSING)
+            if any(c.isalnum() for c in value) and not any(span.start < low + len(value) and low < span.end for span in spans):
+                added.append(Span("tagged", low, low + len(value), low))
         yield text, sorted([*spans, *added], key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

@@ -24,7 +24,9 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def _tag_scores(model: TagModel, inputs: np.ndarray) -> np.ndarray:
-    scores = model.features[inputs].sum(axis=2)
+    scores = np.zeros((*inputs.shape[:2], 3))
+    for slot in range(inputs.shape[2]):
+        scores += model.features[inputs[:, :, slot]]
     scores[:, 0, INSIDE] += _FORBIDDEN[0, INSIDE]
     return scores
 
@@ -40,7 +42,7 @@ def fit_tags(inputs: np.ndarray, tags: np.ndarray, n_features: int, steps: int =
     if not n:
         return model._replace(features=np.tile([0.0, -1.0, -1.0], (n_features, 1)))
     squares = [np.full_like(part, 1e-8) for part in model]
-    flat = inputs.reshape(-1)
+    columns = [np.ascontiguousarray(inputs[:, :, slot]).reshape(-1) for slot in range(slots)]
     actual = np.eye(3)[tags]
     seen_moves = np.einsum("nla,nlb->ab", actual[:, :-1], actual[:, 1:])
     for _ in range(steps):
@@ -55,8 +57,8 @@ def fit_tags(inputs: np.ndarray, tags: np.ndarray, n_features: int, steps: int =
         total = _log_sum(ahead[:, -1], 1)
         expected = np.exp(ahead + behind - total[:, None, None])
         pairs = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - total[:, None, None, None]).sum(axis=(0, 1))
-        error = np.repeat((actual - expected).reshape(-1, 3), slots, axis=0)
-        slope = np.stack([np.bincount(flat, weights=error[:, tag], minlength=n_features) for tag in range(3)], axis=1) / n
+        error = (actual - expected).reshape(-1, 3)
+        slope = np.stack([sum(np.bincount(column, weights=error[:, tag], minlength=n_features) for column in columns) for tag in range(3)], axis=1) / n
         for part, change, square in zip(model, (slope - ridge * model.features, (seen_moves - pairs) / n - ridge * model.moves), squares):
             square += change ** 2
             part += rate * change / np.sqrt(square)
@@ -64,8 +66,12 @@ def fit_tags(inputs: np.ndarray, tags: np.ndarray, n_features: int, steps: int =
 
 
 def best_tags(model: TagModel, inputs: np.ndarray) -> np.ndarray:
-    """The most likely tags of each window, by Viterbi decoding."""
-    scores = _tag_scores(model, inputs)
+    """The most likely tags of each window of features."""
+    return decode(model, _tag_scores(model, inputs))
+
+
+def decode(model: TagModel, scores: np.ndarray) -> np.ndarray:
+    """The most likely tags of each window, by Viterbi decoding of the scores of its tokens."""
     n, length, _ = scores.shape
     came_from = np.zeros((n, length, 3), dtype=np.int8)
     best = scores[:, 0]
