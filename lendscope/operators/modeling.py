@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MISSING_LABEL = "nan"
+# Rows that one task of the boosting handles; small books train in few tasks, as every tree costs a round of them per level.
+ROWS_PER_TASK = 200_000
 
 
 def categorical_inputs(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
@@ -73,6 +75,17 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Seq
     return PipelineModel(stages=[*fitted.stages, rescale])
 
 
+def boosting_rows(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """``features`` and ``label`` of preprocessed rows, in as many partitions as their number calls for.
+
+    Boosting starts a task per partition for every level of every tree, and each reports to the driver.
+    Rows are dealt and ordered by ``key``, since the trees' row samples depend on the place of a row.
+    """
+    n_tasks = 1 + rows.count() // ROWS_PER_TASK
+    dealt = rows.select(key, "features", F.col(label).cast("double").alias("label")).repartition(n_tasks, key)
+    return dealt.sortWithinPartitions(key).select("features", "label")
+
+
 def positive_probability(prob_col: str = "probability") -> Column:
     return vector_to_array(F.col(prob_col))[1]
 

@@ -77,6 +77,18 @@ def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_assignment(table)
 
 
+def staged(table: DataFrame, name: str) -> DataFrame:
+    """The table written once and read back in as many parts as its size calls for.
+
+    Fitting and judging a model read it in hundreds of small jobs.  A cached table would keep
+    the partitions of its last shuffle, each a task in every job, however few rows it has.
+    """
+    spark = table.sparkSession
+    path = work_path(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _classifier(config: dict) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features", labelCol="label", maxDepth=config["max_depth"], stepSize=config["step_size"],
@@ -95,13 +107,14 @@ def fit_pd_pipeline(train: DataFrame, config: dict = PD_CONFIG, validation: Data
     which gives the same first trees.
     """
     prep = modeling.fit_preprocessing(train, PD_NUMERIC, PD_CATEGORICAL)
-    labelled = lambda rows: prep.transform(rows).withColumn("label", F.col("default_flag").cast("double"))
-    trees = _classifier(config).fit(labelled(train))
+    labelled = lambda rows: modeling.boosting_rows(prep.transform(rows), "default_flag", "loan_id")
+    fit_rows = labelled(train)
+    trees = _classifier(config).fit(fit_rows)
     if validation is not None and not validation.isEmpty():
         losses = trees.evaluateEachIteration(labelled(validation))
         best = losses.index(min(losses)) + 1
         if best < len(losses):
-            trees = _classifier({**config, "max_iter": best}).fit(labelled(train))
+            trees = _classifier({**config, "max_iter": best}).fit(fit_rows)
     return PipelineModel(stages=[*prep.stages, trees])
 
 
@@ -193,7 +206,7 @@ def pd_model_training(spark: SparkSession, base_dir: str, model_dir: str | None
 
 def cross_validated_auc(spark: SparkSession, base_dir: str, config: dict = PD_CONFIG) -> DataFrame:
     """Five-fold stratified cross-validated AUC: per fold rows, defaults and AUC, with mean and population std."""
-    table = model_table(spark, base_dir).cache()
+    table = staged(model_table(spark, base_dir), "pd_examples")
     return cross_validation(table, config)
 
 
