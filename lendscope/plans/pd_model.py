@@ -168,10 +168,10 @@ def train_pd_model(spark: SparkSession, base_dir: str, model_dir: str | None = N
                    config: dict = PD_CONFIG, cross_validate: bool = True) -> DataFrame:
     """Train, evaluate per split, cross-validate, store and verify the stored model; returns the split metrics."""
     model_dir = model_dir or model_dir_for(spark, base_dir)
-    table = model_table(spark, base_dir).cache()
+    table = staged(model_table(spark, base_dir), "pd_examples")
     model = fit_pd_pipeline(table.filter(F.col("split") == "train"), config, table.filter(F.col("split") == "validation"))
     config = {**config, "max_iter": model.stages[-1].getNumTrees}
-    scored = score(model, table).cache()
+    scored = staged(score(model, table).select("loan_id", "split", "default_flag", "pd_score"), "pd_training_scores")
     split_metrics = evaluation(scored, ["split"]).cache()
     bench = grade_ranking_auc(table, ["split"])
     features = PD_NUMERIC + PD_CATEGORICAL
