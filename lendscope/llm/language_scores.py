@@ -12,6 +12,7 @@ all blocks, and a block is scored with just its part of the automaton.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ from lendscope.session import work_path
 
 # Text in one block, which a task holds in memory together with its part of the automaton.
 BLOCK_BYTES = 16 << 20
+# Tokens scored at a time, as scoring needs many numbers for each.
+SLICE_TOKENS = 1 << 18
 # What each word is counted more than it was seen, at the root.
 ROOT_PRIOR = 0.1
 # Weight of the root's opinion in every other state, as a number of words seen.
@@ -65,15 +68,28 @@ def tokenize(texts: pa.ChunkedArray) -> Tokens:
     return Tokens(np.concatenate(singles), np.concatenate(pairs), np.cumsum(size) - size)
 
 
+def token_slices(tokens: Tokens, most: int = SLICE_TOKENS) -> Iterator[Tokens]:
+    """Cut into runs of whole texts of about ``most`` tokens; a longer text is a slice of its own."""
+    piece = tokens.starts // most
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(tokens.starts)]
+    ends = [*tokens.starts[cuts[1:-1]].tolist(), len(tokens.single)]
+    for low, high, end in zip(cuts, cuts[1:], ends):
+        start = tokens.starts[low]
+        yield Tokens(tokens.single[start:end], tokens.pair[start:end], tokens.starts[low:high] - start)
+
+
 def _count_block(n_buckets: int):
     """Distinct keys of a block and how often training texts have them, cut into buckets by key range."""
     bounds = np.array([(k << 64) // n_buckets for k in range(1, n_buckets)], dtype=np.uint64)
 
     def count(docs: pa.Table) -> pa.Table:
         tokens = tokenize(docs.column("text"))
-        learns = np.repeat(~docs.column("held_out").to_numpy(), np.diff(tokens.starts, append=len(tokens.single))).astype(np.uint64)
-        keys = np.sort(np.concatenate([tokens.single | learns, tokens.pair | learns]))
-        first = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=~keys[:1] >> np.uint64(1)))
+        learns = np.repeat(~docs.column("held_out").to_numpy(), np.diff(tokens.starts, append=len(tokens.single)))
+        keys = np.concatenate([tokens.single, tokens.pair])
+        del tokens
+        keys |= np.tile(learns, 2)
+        keys.sort()
+        first = np.flatnonzero(np.concatenate([[True], (keys[1:] ^ keys[:-1]) > 1]))
         counts = np.add.reduceat(keys & np.uint64(1), first).astype("<u4")
         keys = keys[first] & ~np.uint64(1)
         cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
@@ -119,14 +135,22 @@ def traverse(tokens: Tokens, seen: np.ndarray, seen_pairs: np.ndarray, n_tokens:
 def _score_block(n_tokens: int, n_types: int, backoff_prior: float):
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
         tokens = tokenize(docs.column("text"))
-        totals = totals.sort_by("bucket").column("totals").to_pylist()
-        _, at = np.unique(np.concatenate([tokens.single, tokens.pair]), return_inverse=True)
-        seen, seen_pairs = np.split(np.frombuffer(b"".join(totals), np.int64)[at], 2)
-        base, weights = traverse(tokens, seen, seen_pairs, n_tokens, n_types, backoff_prior)
-        size = np.diff(tokens.starts, append=len(seen))
+        keys = np.concatenate([tokens.single, tokens.pair])
+        keys.sort()
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+        by_bucket = np.argsort(totals.column("bucket").to_numpy())
+        totals = np.concatenate([np.frombuffer(totals.column("totals")[k].as_buffer(), np.int64) for k in by_bucket.tolist()])
+        size = np.diff(tokens.starts, append=len(tokens.single))
+        n_known, base_score, scores = [], [], []
+        for part in token_slices(tokens):
+            distinct, at = np.unique(np.concatenate([part.single, part.pair]), return_inverse=True)
+            seen, seen_pairs = np.split(totals[np.searchsorted(keys, distinct)][at], 2)
+            base, weights = traverse(part, seen, seen_pairs, n_tokens, n_types, backoff_prior)
+            for sums, values in ((n_known, (seen > 0).astype(np.int64)), (base_score, base), (scores, weights)):
+                sums.append(np.add.reduceat(values, part.starts))
         return pa.table({
-            "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": size, "n_known": np.add.reduceat((seen > 0).astype(np.int64), tokens.starts),
-            "train_tokens": np.full(len(size), n_tokens), "base_score": np.add.reduceat(base, tokens.starts), "score": np.add.reduceat(weights, tokens.starts)})
+            "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": size, "n_known": np.concatenate(n_known),
+            "train_tokens": np.full(len(size), n_tokens), "base_score": np.concatenate(base_score), "score": np.concatenate(scores)})
 
     return score
 

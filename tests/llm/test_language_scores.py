@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,14 @@ def test_odd_documents(spark, odd_docs, no_docs):
 def test_held_out_texts_are_likelier_than_by_single_words(spark, sf01_dir):
     sums = language_scores.document_scores(spark, sf01_dir).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
+
+
+def test_a_block_is_scored_in_slices(monkeypatch):
+    """Scoring needs many numbers for each token, so it never takes a whole block at once."""
+    docs = pa.table({"doc_id": range(6), "text": ["a b " * 50_000] * 6, "held_out": [False] * 6, "block": pa.array([0] * 6, pa.int32())})
+    totals = language_scores._total_bucket(language_scores._count_block(1)(docs))
+    sizes, traverse = [], language_scores.traverse
+    monkeypatch.setattr(language_scores, "traverse", lambda tokens, *rest: sizes.append(len(tokens.single)) or traverse(tokens, *rest))
+    scores = language_scores._score_block(600_006, 3, 5.0)(docs, totals)
+    assert sum(sizes) == 600_006 and max(sizes) < 400_000
+    assert scores.column("n_known").to_pylist() == [100_001] * 6 and len(set(scores.column("score").to_pylist())) == 1
