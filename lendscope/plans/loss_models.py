@@ -27,8 +27,6 @@ from lendscope.sources.tables import read_table
 
 LGD_CONFIG = {"max_iter": 1000, "max_depth": 6, "step_size": 0.05, "subsampling_rate": 0.8, "max_bins": 32, "seed": 42}
 EAD_CONFIG = {"max_iter": 800, "max_depth": 5, "step_size": 0.08, "subsampling_rate": 0.8, "max_bins": 32, "seed": 42}
-# Rows that one task of the boosting handles; small books train in few tasks, as every tree costs a round of them per level.
-ROWS_PER_TASK = 200_000
 LGD_MARGIN = 0.05
 
 # LGD inputs known at default: loan terms, borrower and bureau fields, vintage and seasoning.
@@ -48,7 +46,7 @@ def fit_regressor(table: DataFrame, numeric: list[str], categorical: list[str],
     train = table.filter(F.col("split") == "train")
     prep = modeling.fit_preprocessing(train, numeric, categorical)
     fit_rows = prep.transform(train).select("features", F.col(label).cast("double").alias("label"))
-    fit_rows = fit_rows.repartition(1 + train.count() // ROWS_PER_TASK)
+    fit_rows = fit_rows.repartition(1 + train.count() // modeling.ROWS_PER_TASK)
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=config["max_iter"], maxDepth=config["max_depth"],
         stepSize=config["step_size"], subsamplingRate=config["subsampling_rate"], maxBins=config["max_bins"], seed=config["seed"],

@@ -132,3 +132,20 @@ def test_default_model_beats_the_grade_ranking(spark, data_root, scratch_dir):
     trees = _trees(f"{scratch_dir}/pd").getNumTrees
     settings = json.loads(spark.read.json(f"{scratch_dir}/pd/config").first()["config"])
     assert settings["max_iter"] == trees < pd_model.PD_CONFIG["max_iter"]
+
+
+def test_small_books_train_in_few_tasks(spark):
+    """However many partitions the examples come in, each level of a tree is one task for a few rows."""
+    value = (F.col("id") * 37 % 101).cast("double")
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias("loan_id"), (value > 60).cast("int").alias("default_flag"),
+        *[(value + k).alias(c) for k, c in enumerate(pd_model.PD_NUMERIC)], *[F.lit("A").alias(c) for c in pd_model.PD_CATEGORICAL])
+    spark.sparkContext.setJobGroup("few-tasks", "default model on many partitions")
+    try:
+        pd_model.fit_pd_pipeline(rows.repartition(40), {**pd_model.PD_CONFIG, "max_iter": 2})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-tasks") for s in tracker.getJobInfo(job).stageIds]
+    levels = [s.numTasks for s in stages if s is not None and "RandomForest" in s.name]
+    assert levels and max(levels) == 1
