@@ -17,10 +17,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators import modeling
+from lendscope.operators import boosting, modeling
 from lendscope.plans.backtests import line_months
 from lendscope.plans.credit_lines import EAD_CATEGORICAL_FEATURES, EAD_NUMERIC_FEATURES, EAD_RATIO_CAP, ead_examples
-from lendscope.plans.pd_model import model_dir_for
+from lendscope.plans.pd_model import model_dir_for, staged
 from lendscope.plans.tape import prepared_tape, split_assignment
 from lendscope.sources.stores import path_exists
 from lendscope.sources.tables import read_table
@@ -42,16 +42,24 @@ def clip(c: Column, low: float, high: float) -> Column:
 
 def fit_regressor(table: DataFrame, numeric: list[str], categorical: list[str], label: str,
                   config: dict) -> PipelineModel:
-    """Preprocessing and trees fitted on the training split."""
+    """Preprocessing and trees fitted on the training split.
+
+    One task grows all trees if it can hold the rows; otherwise every core takes part in each tree.
+    """
     train = table.filter(F.col("split") == "train")
     prep = modeling.fit_preprocessing(train, numeric, categorical)
     fit_rows = prep.transform(train).select("features", F.col(label).cast("double").alias("label"))
-    fit_rows = fit_rows.repartition(1 + train.count() // modeling.ROWS_PER_TASK)
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=config["max_iter"], maxDepth=config["max_depth"],
         stepSize=config["step_size"], subsamplingRate=config["subsampling_rate"], maxBins=config["max_bins"], seed=config["seed"],
     )
-    return PipelineModel(stages=[*prep.stages, gbt.fit(fit_rows)])
+    n_rows = train.count()
+    if n_rows <= modeling.ROWS_PER_TASK:
+        trees = boosting.fit_in_one_task(gbt, fit_rows)
+    else:
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        trees = gbt.fit(fit_rows.repartition(max(cores, 1 + n_rows // modeling.ROWS_PER_TASK)))
+    return PipelineModel(stages=[*prep.stages, trees])
 
 
 def split_accuracy(scored: DataFrame, label: str, prediction: str) -> DataFrame:
@@ -102,7 +110,7 @@ def lgd_model_training(spark: SparkSession, base_dir: str, model_dir: str | None
     model_dir = model_dir or model_dir_for(spark, base_dir, "lgd")
     table = lgd_table(spark, base_dir).cache()
     model = fit_regressor(table, LGD_NUMERIC, LGD_CATEGORICAL, "loss_rate", config)
-    scored = lgd_predictions(model, table).select("loan_id", "split", "loss_rate", "lgd_pred", "lgd_conservative")
+    scored = staged(lgd_predictions(model, table).select("loan_id", "split", "loss_rate", "lgd_pred", "lgd_conservative"), "lgd_scores")
     metrics = split_accuracy(scored, "loss_rate", "lgd_pred")
     train_mean = table.filter(F.col("split") == "train").agg(F.avg("loss_rate")).first()[0]
     baseline = modeling.regression_summary(scored.withColumn("_mean", F.lit(train_mean)), ["split"],
