@@ -136,8 +136,8 @@ def ead_model_training(spark: SparkSession, base_dir: str, model_dir: str | None
     model_dir = model_dir or model_dir_for(spark, base_dir, "ead")
     table = ead_table(spark, base_dir).cache()
     model = fit_regressor(table, EAD_NUMERIC_FEATURES, EAD_CATEGORICAL_FEATURES, "ead_ratio", config)
-    scored = model.transform(table).withColumn("ead_pred", clip(F.col("prediction"), 0.0, EAD_RATIO_CAP)).select(
-        "line_id", "split", "ead_ratio", "ead_pred", "util_1m")
+    scored = staged(model.transform(table).withColumn("ead_pred", clip(F.col("prediction"), 0.0, EAD_RATIO_CAP)).select(
+        "line_id", "split", "ead_ratio", "ead_pred", "util_1m"), "ead_scores")
     metrics = split_accuracy(scored, "ead_ratio", "ead_pred")
     naive = modeling.regression_summary(scored, ["split"], "ead_ratio", "util_1m").select(
         "split", F.col("rmse").alias("last_utilisation_rmse"))
