@@ -108,7 +108,7 @@ def lgd_model_training(spark: SparkSession, base_dir: str, model_dir: str | None
                        config: dict = LGD_CONFIG) -> DataFrame:
     """Train the LGD model, store it with its features, metrics and margined scores; accuracy per split."""
     model_dir = model_dir or model_dir_for(spark, base_dir, "lgd")
-    table = lgd_table(spark, base_dir).cache()
+    table = staged(lgd_table(spark, base_dir), "lgd_examples")
     model = fit_regressor(table, LGD_NUMERIC, LGD_CATEGORICAL, "loss_rate", config)
     scored = staged(lgd_predictions(model, table).select("loan_id", "split", "loss_rate", "lgd_pred", "lgd_conservative"), "lgd_scores")
     metrics = split_accuracy(scored, "loss_rate", "lgd_pred")
@@ -134,7 +134,7 @@ def ead_model_training(spark: SparkSession, base_dir: str, model_dir: str | None
                        config: dict = EAD_CONFIG) -> DataFrame:
     """Train the EAD model on defaulted lines, store it with its features and metrics; accuracy per split."""
     model_dir = model_dir or model_dir_for(spark, base_dir, "ead")
-    table = ead_table(spark, base_dir).cache()
+    table = staged(ead_table(spark, base_dir), "ead_examples")
     model = fit_regressor(table, EAD_NUMERIC_FEATURES, EAD_CATEGORICAL_FEATURES, "ead_ratio", config)
     scored = staged(model.transform(table).withColumn("ead_pred", clip(F.col("prediction"), 0.0, EAD_RATIO_CAP)).select(
         "line_id", "split", "ead_ratio", "ead_pred", "util_1m"), "ead_scores")

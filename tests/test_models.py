@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import modeling
 from lendscope.plans import credit_lines, loss_models, pd_model, tape
+from lendscope.sources.tables import schema_of
 
 
 def test_stratified_split_counts_and_stability(spark, sf01_dir):
@@ -149,3 +151,24 @@ def test_small_books_train_in_few_tasks(spark):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-tasks") for s in tracker.getJobInfo(job).stageIds]
     levels = [s.numTasks for s in stages if s is not None and "RandomForest" in s.name]
     assert levels and max(levels) == 1
+
+
+def test_small_loss_tables_are_prepared_in_few_tasks(spark, scratch_dir):
+    """However many partitions a shuffle has, each step of fitting the inputs is one task for a few rows."""
+    workouts = [{"workout_id": i, "loan_id": f"L{i}", "issue_d": date(2020, 1 + i % 12, 1), "default_month": date(2022, 1, 31), "grade": "ABC"[i % 3],
+                 "loan_amnt": 1000.0 + i, "exposure_at_default": 900.0, "recovered_amount": float(i * 7 % 900)} for i in range(60)]
+    for name, rows in (("loan_workouts", workouts), ("loan_tape", [{"loan_id": "T1", "loan_status": "Fully Paid"}])):
+        columns = schema_of(name)
+        spark.createDataFrame([tuple(r.get(c) for c in columns.names) for r in rows], columns).write.parquet(f"{scratch_dir}/{name}.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.sparkContext.setJobGroup("few-loss-tasks", "loss model after shuffles of many partitions")
+    try:
+        loss_models.lgd_model_training(spark, scratch_dir, f"{scratch_dir}/lgd", {**loss_models.LGD_CONFIG, "max_iter": 2})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-loss-tasks") for s in tracker.getJobInfo(job).stageIds]
+    fitted = [s.numTasks for s in stages if s is not None and "modeling.py" in s.name]
+    assert fitted and max(fitted) == 1
