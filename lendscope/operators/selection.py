@@ -135,7 +135,8 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], key: str, seed: int) -
         *gcols, F.col("value").alias("_h"), (F.col("cum_n") - F.col("n")).alias("_rank")
     )
     sizes = counts.groupBy(*gcols).agg(F.sum("n").alias("_n"))
-    return hashed.join(totals, [*gcols, "_h"]).join(sizes, gcols).drop("_h")
+    # Both sides have a row per key.  Spark would judge them by their compressed files and send the rows to every executor.
+    return hashed.join(totals.hint("merge"), [*gcols, "_h"]).join(F.broadcast(sizes), gcols).drop("_h")
 
 
 def split_label(rank: Column, n: Column, train: float = 0.70, validation: float = 0.15) -> Column:

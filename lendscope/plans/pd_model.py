@@ -192,7 +192,7 @@ def train_pd_model(spark: SparkSession, base_dir: str, model_dir: str | None = N
 def _check_reload(model_dir: str, table: DataFrame, scored: DataFrame) -> None:
     """Reload the stored pipeline and require identical scores."""
     again = score(modeling.load_pipeline(model_dir), table).select("loan_id", F.col("pd_score").alias("_again"))
-    diff = scored.select("loan_id", "pd_score").join(again, "loan_id").agg(
+    diff = scored.select("loan_id", "pd_score").join(again.hint("merge"), "loan_id").agg(
         F.max(F.abs(F.col("pd_score") - F.col("_again"))).alias("d")).first()["d"]
     if diff is not None and diff > 1e-12:
         raise RuntimeError(f"reloaded model scores differ by {diff}")

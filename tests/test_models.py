@@ -172,3 +172,13 @@ def test_small_loss_tables_are_prepared_in_few_tasks(spark, scratch_dir):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-loss-tasks") for s in tracker.getJobInfo(job).stageIds]
     fitted = [s.numTasks for s in stages if s is not None and "modeling.py" in s.name]
     assert fitted and max(fitted) == 1
+
+
+def test_splits_do_not_broadcast_the_rows(spark, scratch_dir, capsys):
+    """Only tables with a row per class or bucket go to every executor, however small the files are."""
+    spark.range(500).select(F.col("id").cast("string").alias("loan_id"), (F.col("id") % 5 == 0).cast("int").alias("default_flag")).write.parquet(f"{scratch_dir}/loans")
+    split = tape.split_assignment(spark.read.parquet(f"{scratch_dir}/loans"))
+    assert len(split.collect()) == 500
+    split.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "_h#" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
